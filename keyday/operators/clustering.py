@@ -26,6 +26,7 @@ from keyday.functions.labels import n_distinct_rows, renumber_by_first_member
 from keyday.functions.mixture import bic, gaussian_mixture, mixture_parameter_count
 from keyday.functions.ward import ward_cuts
 from keyday.operators.grouped import key_values, schema_with_keys, stack
+from keyday.session import ship
 
 FIT_FIELDS = [
     StructField("algorithm", StringType(), False),
@@ -90,10 +91,12 @@ def series_candidates(x: np.ndarray, days: np.ndarray, methods, ks, n_init: int,
 
 
 def fit_candidates(scores: DataFrame, keys, methods=METHODS, ks=CANDIDATE_KS, n_init: int = N_INIT,
-                   seed: int = SEED, emit: str = "all") -> DataFrame:
+                   seed: int = SEED, emit: str = "all", methods_col: str | None = None) -> DataFrame:
     """Label rows of every candidate (``emit="all"``) or of the selected one per method (``"selected"``).
 
-    ``scores`` holds one row per series and day with the ``pc`` array of that day.
+    ``scores`` holds one row per series and day with the ``pc`` array of that day. With
+    ``methods_col``, each series is fitted only with the methods listed in that array column
+    (the same on all its rows), in the order of ``methods``.
     """
     keys = list(keys)
     methods = check_methods(methods)
@@ -106,8 +109,13 @@ def fit_candidates(scores: DataFrame, keys, methods=METHODS, ks=CANDIDATE_KS, n_
         pdf = pdf.sort_values("day_of_year", kind="stable")
         days = pdf["day_of_year"].to_numpy()
         x = stack(pdf["pc"])
+        wanted = methods
+        if methods_col is not None:
+            listed = pdf[methods_col].iloc[0]
+            asked = set() if listed is None else {str(m) for m in listed}
+            wanted = tuple(m for m in methods if m in asked)
         frames = []
-        for c in series_candidates(x, days, methods, ks, n_init, seed):
+        for c in series_candidates(x, days, wanted, ks, n_init, seed):
             if emit == "selected" and not c["selected"]:
                 continue
             n = len(days)
@@ -130,7 +138,9 @@ def fit_candidates(scores: DataFrame, keys, methods=METHODS, ks=CANDIDATE_KS, n_
             out[k] = v
         return out[names]
 
-    return scores.select(*keys, "day_of_year", "pc").groupBy(*keys).applyInPandas(fit, schema)
+    ship(scores.sparkSession)
+    cols = [*keys, "day_of_year", "pc"] + ([methods_col] if methods_col else [])
+    return scores.select(*cols).groupBy(*keys).applyInPandas(fit, schema)
 
 
 def candidate_table(fits: DataFrame, keys) -> DataFrame:

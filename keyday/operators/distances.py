@@ -17,6 +17,7 @@ from pyspark.sql.types import BooleanType, DoubleType, IntegerType, LongType, St
 
 from keyday.functions.distances import cluster_sums, pairwise_distances
 from keyday.operators.grouped import key_values, schema_with_keys, stack
+from keyday.session import ship
 
 TIE_RELATIVE = 1e-9
 
@@ -87,6 +88,7 @@ def day_cluster_sums(points: DataFrame, labels: DataFrame, keys, point_col: str
 
     left = _fresh(labels, keys + labelling + ["day_of_year", "cluster"]).groupBy(*keys)
     right = _fresh(points, keys + ["day_of_year", point_col]).groupBy(*keys)
+    ship(points.sparkSession)
     return left.cogroup(right).applyInPandas(sums, schema)
 
 
@@ -176,4 +178,5 @@ def member_pairs(points: DataFrame, labels: DataFrame, keys, point_col: str = "z
 
     left = _fresh(labels, keys + ["day_of_year", "cluster"]).groupBy(*keys)
     right = _fresh(points, keys + ["day_of_year", point_col]).groupBy(*keys)
+    ship(points.sparkSession)
     return left.cogroup(right).applyInPandas(pairs, schema)

@@ -13,6 +13,7 @@ from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructField
 from keyday.constants import VARIANCE_SHARE
 from keyday.functions.pca import principal_components
 from keyday.operators.grouped import key_values, schema_with_keys, stack
+from keyday.session import ship
 
 
 def pca_scores(z_profiles: DataFrame, keys, variance: float = VARIANCE_SHARE) -> DataFrame:
@@ -32,6 +33,7 @@ def pca_scores(z_profiles: DataFrame, keys, variance: float = VARIANCE_SHARE) ->
             out[k] = v
         return out[[f.name for f in schema.fields]]
 
+    ship(z_profiles.sparkSession)
     return (z_profiles.select(*keys, "day_of_year", "z")
             .groupBy(*keys).applyInPandas(project, schema))
 
@@ -62,5 +64,6 @@ def pca_components(z_profiles: DataFrame, keys, variance: float = VARIANCE_SHARE
             out[k] = v
         return out[[f.name for f in schema.fields]]
 
+    ship(z_profiles.sparkSession)
     return (z_profiles.select(*keys, "day_of_year", "z")
             .groupBy(*keys).applyInPandas(decompose, schema))

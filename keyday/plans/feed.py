@@ -1,9 +1,11 @@
-"""The analysis chain for sensor-year series of the hourly feed, built lazily step by step.
+"""The analysis chain of a keyed table of hourly readings, built lazily step by step.
 
-raw feed -> current reading per sensor-hour -> valid series -> calendar -> daily profiles ->
-z-scores -> principal components -> clusterings -> representative days and continuity.
+hourly readings -> daily profiles -> z-scores -> principal components -> clusterings ->
+representative days, monthly counts and continuity.
 
-Each property is a lazy DataFrame; Spark plans the whole chain when a result is asked for.
+Two inputs feed it: the raw sensor feed (a series is a sensor-year) and a folder of weather files
+(a series is a file). Each property is a lazy DataFrame; Spark plans the whole chain when a
+result is asked for.
 """
 
 from __future__ import annotations
@@ -15,61 +17,90 @@ from pyspark.sql import functions as F
 
 from keyday.constants import CANDIDATE_KS, METHODS, SERIES_KEYS, THRESHOLD_DAYS
 from keyday.operators import clustering, continuity, profiles, reduction, representatives
-from keyday.sources import sensor_feed
+from keyday.sources import sensor_feed, weather_files
 from keyday.sources.tables import read_table
 
 KEYS = list(SERIES_KEYS)
 
 
-class FeedAnalysis:
-    """Representative-day analysis of every valid sensor-year of a raw feed table."""
+class SeriesAnalysis:
+    """Representative-day analysis of every series of an hourly table.
 
-    def __init__(self, raw: DataFrame, methods=METHODS, ks=CANDIDATE_KS):
-        self.raw = raw
+    ``calendar`` has the key columns, day_of_year, hour, month, day_of_month and the eight measures,
+    with exactly one row per series, day and hour.
+    """
+
+    def __init__(self, calendar: DataFrame, keys, methods=METHODS, ks=CANDIDATE_KS):
+        self.calendar = calendar
+        self.keys = list(keys)
         self.methods = clustering.check_methods(methods)
         self.ks = tuple(ks)
-        self.keys = KEYS
-
-    @classmethod
-    def from_tables(cls, spark: SparkSession, data_dir: str, **kw) -> "FeedAnalysis":
-        return cls(read_table(spark, data_dir, "hourly_obs"), **kw)
-
-    @cached_property
-    def calendar(self) -> DataFrame:
-        return sensor_feed.hourly_calendar(self.raw)
 
     @cached_property
     def profiles(self) -> DataFrame:
-        return profiles.daily_profiles(self.calendar, KEYS)
+        return profiles.daily_profiles(self.calendar, self.keys)
 
     @cached_property
     def z(self) -> DataFrame:
-        return profiles.standardize(self.profiles, KEYS)
+        return profiles.standardize(self.profiles, self.keys)
 
     @cached_property
     def pc(self) -> DataFrame:
-        return reduction.pca_scores(self.z, KEYS)
+        return reduction.pca_scores(self.z, self.keys)
 
     @cached_property
     def seasons(self) -> DataFrame:
-        return profiles.season_labels(self.profiles, KEYS)
+        return profiles.season_labels(self.profiles, self.keys)
 
     def fits(self, methods=None, emit: str = "all") -> DataFrame:
-        return clustering.fit_candidates(self.pc, KEYS, methods or self.methods, self.ks, emit=emit)
+        return clustering.fit_candidates(self.pc, self.keys, methods or self.methods, self.ks, emit=emit)
 
     def labels(self, methods=None) -> DataFrame:
         """Selected labels of every method: keys, algorithm, k, day_of_year, cluster, n_clusters, score."""
-        return clustering.selected_labels(self.fits(methods, emit="selected"), KEYS)
+        return clustering.selected_labels(self.fits(methods, emit="selected"), self.keys)
 
     def representative_days(self, labels: DataFrame) -> DataFrame:
-        rep = representatives.representative_days(self.z, labels, KEYS, ("algorithm",))
+        rep = representatives.representative_days(self.z, labels, self.keys, ("algorithm",))
         return rep.withColumnRenamed("algorithm", "Algorithm")
 
     def monthly_wide(self, labels: DataFrame) -> DataFrame:
-        return representatives.monthly_counts_wide(labels, KEYS, ("algorithm",))
+        return representatives.monthly_counts_wide(labels, self.keys, ("algorithm",))
 
     def continuity(self, labels: DataFrame, threshold=THRESHOLD_DAYS) -> DataFrame:
-        return continuity.continuity(self.monthly_wide(labels), KEYS, ("algorithm",), threshold)
+        return continuity.continuity(self.monthly_wide(labels), self.keys, ("algorithm",), threshold)
+
+    def report_input(self, labels: DataFrame, threshold=THRESHOLD_DAYS, rep: DataFrame | None = None) -> DataFrame:
+        """Representative days joined to their cluster's monthly counts, status and extreme months."""
+        rep = self.representative_days(labels) if rep is None else rep
+        cont = (self.continuity(labels, threshold)
+                .withColumnRenamed("algorithm", "Algorithm").withColumnRenamed("cluster", "Cluster"))
+        return rep.join(cont.select(*self.keys, "Algorithm", "Cluster", "counts", "status", "extreme_months"),
+                        self.keys + ["Algorithm", "Cluster"])
+
+
+class FeedAnalysis(SeriesAnalysis):
+    """Every valid sensor-year of a raw hourly feed."""
+
+    def __init__(self, raw: DataFrame, methods=METHODS, ks=CANDIDATE_KS):
+        self.raw = raw
+        super().__init__(sensor_feed.hourly_calendar(raw), KEYS, methods, ks)
+
+    @classmethod
+    def from_tables(cls, spark: SparkSession, data_dir: str, **kw) -> "FeedAnalysis":
+        return cls(read_table(spark, data_dir, "hourly_obs"), **kw)
+
+
+class FileAnalysis(SeriesAnalysis):
+    """Every valid weather file of a folder, given as its table of lines."""
+
+    def __init__(self, lines: DataFrame, methods=METHODS, ks=CANDIDATE_KS):
+        self.lines = lines
+        readings = weather_files.hourly_readings(lines).drop("source_year")
+        super().__init__(readings, ["series"], methods, ks)
+
+    @classmethod
+    def from_tables(cls, spark: SparkSession, data_dir: str, **kw) -> "FileAnalysis":
+        return cls(read_table(spark, data_dir, "weather_file_lines"), **kw)
 
 
 def only(labels: DataFrame, algorithm: str) -> DataFrame:

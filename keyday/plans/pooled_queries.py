@@ -1,0 +1,13 @@
+"""Station-level pooled analysis (every day of every valid sensor-year of a station as one series)."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def station_pooled_kmeans_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    raise NotImplementedError
+
+
+def station_pooled_ward_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    raise NotImplementedError

@@ -335,17 +335,10 @@ def continuity_status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_distinct(*KEYS).alias("n_series"))
 
 
-def _report_input(f: FeedAnalysis, labels: DataFrame) -> DataFrame:
-    rep = f.representative_days(labels)
-    cont = f.continuity(labels).withColumnRenamed("algorithm", "Algorithm").withColumnRenamed("cluster", "Cluster")
-    return rep.join(cont.select(*KEYS, "Algorithm", "Cluster", "counts", "status", "extreme_months"),
-                    KEYS + ["Algorithm", "Cluster"])
-
-
 def continuity_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text continuity report (Ward) of every valid series, as numbered lines."""
     f = _feed(spark, data_dir)
-    return continuity.report_lines(_report_input(f, f.labels(["HAC"])), KEYS, ["HAC"])
+    return continuity.report_lines(f.report_input(f.labels(["HAC"])), KEYS, ["HAC"])
 
 
 def seasonal_radar_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -389,7 +382,45 @@ def representation_error(spark: SparkSession, data_dir: str) -> DataFrame:
     return representatives.representation_error(f.calendar, rep, KEYS)
 
 
-__all__ = [name for name in dir() if not name.startswith("_") and name not in {
-    "DataFrame", "SparkSession", "F", "MEASURES", "clustering", "continuity", "distances", "profiles",
-    "reduction", "representatives", "KEYS", "FeedAnalysis", "only", "sensor_feed", "read_table",
-    "annotations"}]
+# ---- the stored sensor-year job ----------------------------------------------------------------
+
+def store_sensor_year_days(spark: SparkSession, raw: DataFrame, output_root: str, methods=None,
+                           rerun: DataFrame | None = None) -> str:
+    """Analyse the valid sensor-years of ``raw`` and store their representative days.
+
+    The results table (``{output_root}/representative_days``) is keyed by series, method and
+    cluster and partitioned by year and sensor bucket. Series already stored are skipped, so a
+    restart after a stop goes on with the rest; series listed in ``rerun`` (sensor_id, obs_year)
+    are recomputed and all their earlier rows replaced. Rejected series go to
+    ``{output_root}/rejects`` with their reasons, and the others continue.
+    """
+    from keyday.sources import keyed_tables
+
+    table, rejects_path = f"{output_root}/representative_days", f"{output_root}/rejects"
+    stored = keyed_tables.read_or_none(spark, table)
+    if stored is not None:
+        done = stored.select(*KEYS).distinct()
+        if rerun is not None:
+            done = done.join(rerun.select(*KEYS), KEYS, "left_anti")
+        raw = raw.join(done.select(F.col("sensor_id").alias("_s"), F.col("obs_year").alias("_y")),
+                       (F.col("sensor_id") == F.col("_s")) & (F.year("obs_time") == F.col("_y")), "left_anti")
+    bucket = keyed_tables.sensor_bucket(F.col("sensor_id"))
+    status = sensor_feed.series_status(sensor_feed.hours_by_series(raw)).withColumn("bucket", bucket).checkpoint()
+    keyed_tables.upsert(spark, status.where(F.size("reasons") > 0).select(*KEYS, "bucket", "n_hours", "reasons"),
+                        rejects_path, KEYS, ["obs_year", "bucket"], replace_keys=status.select(*KEYS, "bucket"))
+    analysis = FeedAnalysis(raw, methods=methods or ("kMeans", "GMM", "HAC"))
+    labels = analysis.labels().checkpoint()
+    rep = analysis.representative_days(labels).select(
+        *KEYS, "Algorithm", "Cluster", "Month", "Day", "Total_Days").withColumn("bucket", bucket)
+    keyed_tables.upsert(spark, rep, table, KEYS, ["obs_year", "bucket"],
+                        replace_keys=status.select(*KEYS, "bucket"))
+    return table
+
+
+def sensor_year_representative_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Full job on the raw feed: clean, validate, cluster three ways, store representative days."""
+    from keyday.sources.tables import job_folder
+
+    table = store_sensor_year_days(spark, read_table(spark, data_dir, "hourly_obs"),
+                                   job_folder(spark, "sensor_year_days"))
+    return spark.read.parquet(table).select(*KEYS, "Algorithm", "Cluster", "Month", "Day", "Total_Days")

@@ -26,29 +26,66 @@ def _row_hash(cols) -> Column:
     return F.xxhash64(*[F.col(c) for c in cols], *[F.col(c).isNull() for c in cols])
 
 
-def deliveries_by_hour(raw: DataFrame) -> DataFrame:
-    """One row per (sensor_id, obs_time): the winning delivery and whether the hour conflicts.
+def delivery_states(raw: DataFrame) -> DataFrame:
+    """Every raw row as a one-delivery state of its (sensor, hour).
 
-    Columns: sensor_id, obs_time, obs_year, n_deliveries, conflicting, and the winner's payload.
+    A state holds the latest ``received_at``, the highest and lowest row hash at that time, the
+    earliest ``received_at`` and the delivery count. States merge associatively (``merge_states``),
+    so the current reading can be folded from any split of the feed into batches.
     """
     h = _row_hash(FEED_PAYLOAD)
+    return raw.select(
+        "sensor_id", "obs_time",
+        F.lit(1).cast("long").alias("n_deliveries"),
+        h.alias("h_hi"), h.alias("h_lo"),
+        F.col("received_at").alias("first_received_at"),
+        *[F.col(c) for c in FEED_PAYLOAD],
+    )
+
+
+STATE_COLUMNS = ("sensor_id", "obs_time", "n_deliveries", "h_hi", "h_lo", "first_received_at") + FEED_PAYLOAD
+
+
+def merge_states(states: DataFrame) -> DataFrame:
+    """Fold states of the same (sensor, hour) into one: the latest delivery time wins.
+
+    Among states at the latest time the highest and lowest hashes are kept; when they differ,
+    distinct rows tie at the latest time and the hour is conflicting. The aggregate is partial
+    (map-side) first, so repeated deliveries collapse before any shuffle.
+    """
     payload = F.struct(*[F.col(c) for c in FEED_PAYLOAD])
-    agg = raw.groupBy("sensor_id", "obs_time").agg(
-        F.count(F.lit(1)).alias("n_deliveries"),
-        F.max(F.struct(F.col("received_at"), h.alias("h"))).alias("_hi"),
-        F.max(F.struct(F.col("received_at"), F.bitwise_not(h).alias("h"))).alias("_lo"),
+    agg = states.groupBy("sensor_id", "obs_time").agg(
+        F.sum("n_deliveries").alias("n_deliveries"),
+        F.max(F.struct(F.col("received_at"), F.col("h_hi").alias("h"))).alias("_hi"),
+        F.max(F.struct(F.col("received_at"), F.bitwise_not("h_lo").alias("h"))).alias("_lo"),
+        F.min("first_received_at").alias("first_received_at"),
         F.max_by(payload, F.col("received_at")).alias("_w"),
     )
     return agg.select(
-        "sensor_id",
-        "obs_time",
-        F.year("obs_time").alias("obs_year"),
-        "n_deliveries",
-        (F.col("_hi.h") != F.bitwise_not(F.col("_lo.h"))).alias("conflicting"),
+        "sensor_id", "obs_time", "n_deliveries",
+        F.col("_hi.h").alias("h_hi"), F.bitwise_not(F.col("_lo.h")).alias("h_lo"),
+        "first_received_at",
         *[F.col(f"_w.{c}").alias(c) for c in FEED_PAYLOAD],
     )
 
 
+def with_flags(states: DataFrame) -> DataFrame:
+    """Add obs_year and ``conflicting`` to merged states."""
+    return states.withColumn("obs_year", F.year("obs_time")).withColumn(
+        "conflicting", F.col("h_hi") != F.col("h_lo"))
+
+
+def deliveries_by_hour(raw: DataFrame) -> DataFrame:
+    """One row per (sensor_id, obs_time): the winning delivery and whether the hour conflicts.
+
+    Columns: sensor_id, obs_time, obs_year, n_deliveries, conflicting, first_received_at and the
+    winner's payload.
+    """
+    merged = with_flags(merge_states(delivery_states(raw)))
+    return merged.select("sensor_id", "obs_time", "obs_year", "n_deliveries", "conflicting",
+                         "first_received_at", *FEED_PAYLOAD)
+
+
 def hours_by_series(raw: DataFrame) -> DataFrame:
     """Per-hour rows of ``deliveries_by_hour``, hash-partitioned by series for the steps after."""
     return deliveries_by_hour(raw).repartition(*SERIES_KEYS)
