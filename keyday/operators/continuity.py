@@ -15,15 +15,17 @@ from keyday.constants import (EXTREME_SUFFIX, STATUS_BLOCK, STATUS_INSUFFICIENT,
                               STATUS_TRANS, THRESHOLD_DAYS)
 from keyday.operators.calendar import month_abbr
 
-_MONTHS = F.sequence(F.lit(1), F.lit(12))
+
+def _months() -> Column:
+    return F.sequence(F.lit(1), F.lit(12))
 
 
 def core_months(counts: Column, threshold: Column) -> Column:
-    return F.filter(_MONTHS, lambda m: F.element_at(counts, m) > threshold)
+    return F.filter(_months(), lambda m: F.element_at(counts, m) > threshold)
 
 
 def extreme_months(counts: Column, threshold: Column) -> Column:
-    return F.filter(_MONTHS, lambda m: (F.element_at(counts, m) >= 1) & (F.element_at(counts, m) <= threshold))
+    return F.filter(_months(), lambda m: (F.element_at(counts, m) >= 1) & (F.element_at(counts, m) <= threshold))
 
 
 def gap_steps(core: Column) -> Column:
