@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from keyday.constants import CANDIDATE_KS, METHODS, SERIES_KEYS, THRESHOLD_DAYS
 from keyday.operators import clustering, continuity, profiles, reduction, representatives
 from keyday.sources import sensor_feed, weather_files
-from keyday.sources.tables import read_table
+from keyday.sources.tables import checkpoint_root, read_table
 
 KEYS = list(SERIES_KEYS)
 
@@ -30,11 +30,13 @@ class SeriesAnalysis:
     with exactly one row per series, day and hour.
     """
 
-    def __init__(self, calendar: DataFrame, keys, methods=METHODS, ks=CANDIDATE_KS):
+    def __init__(self, calendar: DataFrame, keys, methods=METHODS, ks=CANDIDATE_KS, reuse: bool = True):
         self.calendar = calendar
         self.keys = list(keys)
         self.methods = clustering.check_methods(methods)
         self.ks = tuple(ks)
+        self.reuse = reuse
+        self._labels: dict = {}
 
     @cached_property
     def profiles(self) -> DataFrame:
@@ -42,7 +44,13 @@ class SeriesAnalysis:
 
     @cached_property
     def z(self) -> DataFrame:
-        return profiles.standardize(self.profiles, self.keys)
+        """Standardised profiles. With ``reuse``, written once to the checkpoint folder: both the
+        reduction and the medoid search read it, and the lineage before the fits is cut."""
+        z = profiles.standardize(self.profiles, self.keys)
+        if self.reuse:
+            checkpoint_root(z.sparkSession)
+            z = z.checkpoint()
+        return z
 
     @cached_property
     def pc(self) -> DataFrame:
@@ -56,8 +64,16 @@ class SeriesAnalysis:
         return clustering.fit_candidates(self.pc, self.keys, methods or self.methods, self.ks, emit=emit)
 
     def labels(self, methods=None) -> DataFrame:
-        """Selected labels of every method: keys, algorithm, k, day_of_year, cluster, n_clusters, score."""
-        return clustering.selected_labels(self.fits(methods, emit="selected"), self.keys)
+        """Selected labels of every method: keys, algorithm, k, day_of_year, cluster, n_clusters, score.
+
+        With ``reuse`` the labels of each method list are checkpointed once, so every output built
+        from them (representative days, monthly counts, continuity) reads the same fitted labels.
+        """
+        key = tuple(methods or self.methods)
+        if key not in self._labels:
+            labels = clustering.selected_labels(self.fits(list(key), emit="selected"), self.keys)
+            self._labels[key] = labels.checkpoint() if self.reuse else labels
+        return self._labels[key]
 
     def representative_days(self, labels: DataFrame) -> DataFrame:
         rep = representatives.representative_days(self.z, labels, self.keys, ("algorithm",))
@@ -81,9 +97,9 @@ class SeriesAnalysis:
 class FeedAnalysis(SeriesAnalysis):
     """Every valid sensor-year of a raw hourly feed."""
 
-    def __init__(self, raw: DataFrame, methods=METHODS, ks=CANDIDATE_KS):
+    def __init__(self, raw: DataFrame, methods=METHODS, ks=CANDIDATE_KS, reuse: bool = True):
         self.raw = raw
-        super().__init__(sensor_feed.hourly_calendar(raw), KEYS, methods, ks)
+        super().__init__(sensor_feed.hourly_calendar(raw), KEYS, methods, ks, reuse)
 
     @classmethod
     def from_tables(cls, spark: SparkSession, data_dir: str, **kw) -> "FeedAnalysis":
@@ -93,10 +109,10 @@ class FeedAnalysis(SeriesAnalysis):
 class FileAnalysis(SeriesAnalysis):
     """Every valid weather file of a folder, given as its table of lines."""
 
-    def __init__(self, lines: DataFrame, methods=METHODS, ks=CANDIDATE_KS):
+    def __init__(self, lines: DataFrame, methods=METHODS, ks=CANDIDATE_KS, reuse: bool = True):
         self.lines = lines
         readings = weather_files.hourly_readings(lines).drop("source_year")
-        super().__init__(readings, ["series"], methods, ks)
+        super().__init__(readings, ["series"], methods, ks, reuse)
 
     @classmethod
     def from_tables(cls, spark: SparkSession, data_dir: str, **kw) -> "FileAnalysis":

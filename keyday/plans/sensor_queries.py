@@ -20,6 +20,11 @@ def _feed(spark, data_dir, **kw) -> FeedAnalysis:
     return FeedAnalysis.from_tables(spark, data_dir, **kw)
 
 
+def _single(spark, data_dir) -> FeedAnalysis:
+    """An analysis whose intermediate tables are each read once, so nothing is checkpointed."""
+    return FeedAnalysis.from_tables(spark, data_dir, reuse=False)
+
+
 # ---- feed cleaning and audits ----------------------------------------------------------------
 
 def hourly_obs_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,70 +64,70 @@ def instantaneous_measure_shift(spark: SparkSession, data_dir: str) -> DataFrame
 
 def hourly_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading of a valid series with day of year, hour, month and day of month."""
-    return _feed(spark, data_dir).calendar
+    return _single(spark, data_dir).calendar
 
 
 def measure_day_hour_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each measure of each valid series as a day-by-hour matrix, one row per measure and day."""
-    return profiles.day_hour_matrix(_feed(spark, data_dir).calendar, KEYS)
+    return profiles.day_hour_matrix(_single(spark, data_dir).calendar, KEYS)
 
 
 def daily_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 194-value profile of every day of every valid series."""
-    return _feed(spark, data_dir).profiles
+    return _single(spark, data_dir).profiles
 
 
 def series_feature_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, population deviation, minimum and maximum of every profile position per series."""
-    return profiles.feature_statistics(_feed(spark, data_dir).profiles, KEYS)
+    return profiles.feature_statistics(_single(spark, data_dir).profiles, KEYS)
 
 
 def standardized_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profiles as z-scores within their series."""
-    return _feed(spark, data_dir).z.drop("features")
+    return _single(spark, data_dir).z.drop("features")
 
 
 def constant_feature_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile positions that never change over a series' year."""
-    return profiles.constant_positions(_feed(spark, data_dir).profiles, KEYS)
+    return profiles.constant_positions(_single(spark, data_dir).profiles, KEYS)
 
 
 def degenerate_series_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which candidate cluster counts a series supports, given its distinct days."""
-    return profiles.feasible_cluster_counts(_feed(spark, data_dir).z, KEYS)
+    return profiles.feasible_cluster_counts(_single(spark, data_dir).z, KEYS)
 
 
 # ---- principal components ----------------------------------------------------------------------
 
 def pca_explained_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kept components per series with their variance shares."""
-    comp = reduction.pca_components(_feed(spark, data_dir).z, KEYS)
+    comp = reduction.pca_components(_single(spark, data_dir).z, KEYS)
     return comp.select(*KEYS, "component", "variance_ratio", "cumulative_ratio", "n_components")
 
 
 def pca_loadings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unit loading vector of every kept component, sign fixed."""
-    comp = reduction.pca_components(_feed(spark, data_dir).z, KEYS)
+    comp = reduction.pca_components(_single(spark, data_dir).z, KEYS)
     return comp.select(*KEYS, "component", "loading")
 
 
 def pca_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every standardised day projected on its series' kept components."""
-    return _feed(spark, data_dir).pc
+    return _single(spark, data_dir).pc
 
 
 # ---- season labels as a stand-in for solver labels ---------------------------------------------
 
 def cluster_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Season label of every day with its calendar date."""
-    f = _feed(spark, data_dir)
+    f = _single(spark, data_dir)
     return f.profiles.select(*KEYS, F.floor((F.col("month") % 12) / 3).cast("int").alias("cluster"),
                              "day_of_year", "month", "day_of_month")
 
 
 def cluster_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days per season cluster."""
-    return representatives.cluster_weights(_feed(spark, data_dir).seasons, KEYS)
+    return representatives.cluster_weights(_single(spark, data_dir).seasons, KEYS)
 
 
 def within_cluster_distances(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -409,7 +414,7 @@ def store_sensor_year_days(spark: SparkSession, raw: DataFrame, output_root: str
     keyed_tables.upsert(spark, status.where(F.size("reasons") > 0).select(*KEYS, "bucket", "n_hours", "reasons"),
                         rejects_path, KEYS, ["obs_year", "bucket"], replace_keys=status.select(*KEYS, "bucket"))
     analysis = FeedAnalysis(raw, methods=methods or ("kMeans", "GMM", "HAC"))
-    labels = analysis.labels().checkpoint()
+    labels = analysis.labels()
     rep = analysis.representative_days(labels).select(
         *KEYS, "Algorithm", "Cluster", "Month", "Day", "Total_Days").withColumn("bucket", bucket)
     keyed_tables.upsert(spark, rep, table, KEYS, ["obs_year", "bucket"],

@@ -144,12 +144,24 @@ def series_rejects(raw: DataFrame) -> DataFrame:
 def valid_readings(raw: DataFrame) -> DataFrame:
     """Winning readings of valid series only, partitioned by series.
 
-    The validity test is a per-series aggregate over the same partitioned rows, and the semi
-    join back needs no further shuffle because both sides share the series partitioning.
+    Validity needs every hour of a series, so it is computed with window aggregates over the
+    series partition the rows already sit in: no join and no further shuffle, whatever the
+    number of series.
     """
+    from pyspark.sql import Window
+
     hours = hours_by_series(raw)
-    valid = series_status(hours).where(F.size("reasons") == 0).select(*SERIES_KEYS)
-    return hours.where(~F.col("conflicting")).join(valid, list(SERIES_KEYS), "left_semi")
+    w = Window.partitionBy(*SERIES_KEYS)
+    flagged = hours.select(
+        "*",
+        F.count(F.lit(1)).over(w).alias("_n_hours"),
+        F.max(F.col("conflicting").cast("int")).over(w).alias("_any_conflict"),
+        F.max((~F.col("conflicting") & _any_null_measure()).cast("int")).over(w).alias("_any_null"),
+    )
+    year = F.col("obs_year")
+    valid = ((F.col("_n_hours") >= expected_hours(year)) & ~_is_leap(year)
+             & (F.col("_any_conflict") == 0) & (F.col("_any_null") == 0))
+    return flagged.where(valid & ~F.col("conflicting")).drop("_n_hours", "_any_conflict", "_any_null")
 
 
 def hourly_calendar(raw: DataFrame) -> DataFrame:
