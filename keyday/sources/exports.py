@@ -52,7 +52,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
     Each file is read whole and split, so line numbers are exact whatever the file's size.
     """
-    df = spark.read.schema(LINES_SCHEMA).option("wholetext", True).text(path)
+    df = spark.read.schema(LINES_SCHEMA).text(path, wholetext=True)
     parts = df.select("series", F.posexplode(F.split(F.regexp_replace("value", "\n$", ""), "\n"))
                       .alias("_i", "line"))
     return parts.select("series", (F.col("_i") + 1).cast("int").alias("line_no"), "line")

@@ -30,8 +30,8 @@ def scan_folder(spark: SparkSession, folder: str, pattern: str = "*") -> DataFra
     folder. Line endings are split on line feed only, so a carriage return stays on its line, as
     in the stored lines table.
     """
-    text = (spark.read.option("wholetext", True).option("pathGlobFilter", pattern)
-            .text(folder).select(F.col("_metadata.file_name").alias("_raw_name"), "value"))
+    text = (spark.read.option("pathGlobFilter", pattern).text(folder, wholetext=True)
+            .select(F.col("_metadata.file_name").alias("_raw_name"), "value"))
     name = F.url_decode(F.regexp_replace(F.col("_raw_name"), r"\+", "%2B"))
     lines = text.select(name.alias("file_name"),
                         F.posexplode(F.split(F.regexp_replace("value", r"\n$", ""), "\n")).alias("_i", "line"))
