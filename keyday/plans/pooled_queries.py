@@ -1,13 +1,30 @@
-"""Station-level pooled analysis (every day of every valid sensor-year of a station as one series)."""
+"""Station-level pooled analysis: every day of every valid sensor-year of a station as one series."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from keyday.operators import pooled, profiles
+from keyday.sources import sensor_feed
+from keyday.sources.tables import read_table
+
+POOL_KEYS = ["station_id", "sensor_id", "obs_year"]
+
+
+def pooled_profiles(raw: DataFrame) -> DataFrame:
+    """Daily profiles of all valid sensor-years with z-scores taken over each station's pool."""
+    calendar = sensor_feed.hourly_calendar(raw, with_station=True)
+    days = profiles.daily_profiles(calendar, POOL_KEYS)
+    return profiles.standardize(days, ["station_id"])
+
 
 def station_pooled_kmeans_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    raise NotImplementedError
+    """k-means representative days of each station's pooled days, k chosen by silhouette."""
+    z = pooled_profiles(read_table(spark, data_dir, "hourly_obs"))
+    return pooled.station_representative_days(z, "kMeans")
 
 
 def station_pooled_ward_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    raise NotImplementedError
+    """Ward-linkage representative days of each station's pooled days, k chosen by silhouette."""
+    z = pooled_profiles(read_table(spark, data_dir, "hourly_obs"))
+    return pooled.station_representative_days(z, "HAC", max_group_days=6000)

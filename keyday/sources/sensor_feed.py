@@ -164,10 +164,11 @@ def valid_readings(raw: DataFrame) -> DataFrame:
     return flagged.where(valid & ~F.col("conflicting")).drop("_n_hours", "_any_conflict", "_any_null")
 
 
-def hourly_calendar(raw: DataFrame) -> DataFrame:
+def hourly_calendar(raw: DataFrame, with_station: bool = False) -> DataFrame:
     """Valid readings stamped with day of year, hour, month and day of month, measures renamed."""
     readings = valid_readings(raw)
     return readings.select(
+        *(("station_id",) if with_station else ()),
         *SERIES_KEYS,
         F.dayofyear("obs_time").alias("day_of_year"),
         F.hour("obs_time").alias("hour"),

@@ -1,0 +1,52 @@
+"""Station-pooled representative days: both routes obey the laws; the pruned medoid search is exact."""
+
+from __future__ import annotations
+
+import numpy as np
+import pytest
+from pyspark.sql import functions as F
+
+from keyday.functions.distances import pairwise_distances
+from keyday.operators import pooled
+from keyday.plans import pooled_queries
+from keyday.sources.tables import read_table
+
+
+def test_pruned_medoid_search_matches_brute_force(spark):
+    rng = np.random.default_rng(11)
+    rows, z = [], []
+    for i in range(300):
+        c = i % 3
+        v = rng.normal(loc=c * 4.0, size=5)
+        z.append(v)
+        # Day identities made up for the test.
+        rows.append((c, 2020 + i // 365, i % 365 + 1, 1000 + i % 7, 1, 1, [float(x) for x in v]))
+    df = spark.createDataFrame(rows, "cluster int, obs_year int, day_of_year int, sensor_id long, "
+                                     "month int, day_of_month int, z array<double>")
+    got = {r["Cluster"]: (r["sensor_id"], r["obs_year"]) for r in pooled.exact_medoids(df, batch=7).collect()}
+    z = np.array(z)
+    for c in range(3):
+        idx = [i for i in range(300) if i % 3 == c]
+        means = pairwise_distances(z[idx]).mean(axis=1)
+        best = idx[int(np.argmin(means))]
+        assert got[c] == (rows[best][3], rows[best][1])
+
+
+@pytest.fixture(scope="module")
+def pooled_z(spark, sf001):
+    return pooled_queries.pooled_profiles(read_table(spark, sf001, "hourly_obs")).persist()
+
+
+@pytest.mark.parametrize("method", ["kMeans", "HAC"])
+@pytest.mark.parametrize("cap", [20000, 100])
+def test_pooled_laws_on_both_routes(spark, pooled_z, method, cap):
+    out = pooled.station_representative_days(pooled_z, method, max_group_days=cap, n_init=3)
+    got = {r["station_id"]: r["t"] for r in out.groupBy("station_id").agg(F.sum("Total_Days").alias("t")).collect()}
+    days = {r["station_id"]: r["n"] for r in pooled_z.groupBy("station_id").agg(F.count("*").alias("n")).collect()}
+    assert got == days
+    assert all(n % 365 == 0 for n in days.values())
+    counts = out.groupBy("station_id").count().collect()
+    assert all(2 <= r["count"] <= 5 for r in counts)
+    members = pooled_z.select("station_id", "sensor_id", "obs_year", F.col("month").alias("Month"),
+                              F.col("day_of_month").alias("Day"))
+    assert out.join(members, ["station_id", "sensor_id", "obs_year", "Month", "Day"], "left_anti").count() == 0
