@@ -14,7 +14,7 @@ from keyday.constants import METHODS, THRESHOLD_DAYS
 from keyday.operators import clustering, continuity, representatives
 from keyday.plans.feed import KEYS, FeedAnalysis, FileAnalysis
 from keyday.sources import sensor_feed, weather_files
-from keyday.sources.tables import read_table
+from keyday.sources.tables import checkpoint_root, read_table
 
 
 def _canonical(entry: Column) -> Column:
@@ -77,7 +77,7 @@ def _serve(analysis, keys, wanted: DataFrame, asks: DataFrame) -> DataFrame:
     """
     pc = analysis.pc.join(wanted, keys)
     fits = clustering.fit_candidates(pc, keys, METHODS, analysis.ks, emit="selected", methods_col="methods")
-    labels = clustering.selected_labels(fits, keys)
+    labels = clustering.selected_labels(fits, keys).checkpoint()
     rep = analysis.representative_days(labels)
     wide = representatives.monthly_counts_wide(labels, keys, ("algorithm",))
     per_request = wide.join(asks, keys + ["algorithm"])
@@ -94,9 +94,12 @@ def requested_analyses(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = read_table(spark, data_dir, "weather_file_lines")
     raw = read_table(spark, data_dir, "hourly_obs")
     norm = normalize_requests(read_table(spark, data_dir, "analysis_requests"), lines, raw)
+    # One row per accepted request and method: small, and read by both kinds of target, so it is
+    # materialised once instead of validating every file and series again for each use.
+    checkpoint_root(spark)
     ok = norm.where(F.col("status") == "ok").select(
         "request_id", "target_kind", "series", "sensor_id", "obs_year", "threshold",
-        F.explode("methods_clean").alias("algorithm"))
+        F.explode("methods_clean").alias("algorithm")).checkpoint()
 
     file_asks = ok.where(F.col("target_kind") == "file").select("series", "request_id", "algorithm", "threshold")
     file_wanted = file_asks.groupBy("series").agg(F.collect_set("algorithm").alias("methods"))
