@@ -86,9 +86,18 @@ def deliveries_by_hour(raw: DataFrame) -> DataFrame:
                          "first_received_at", *FEED_PAYLOAD)
 
 
+def series_partitions(df: DataFrame) -> int:
+    """Partition count for series-keyed work: the session's shuffle partitions.
+
+    Given explicitly, so adaptive execution does not merge partitions that are small in bytes but
+    carry the CPU-heavy per-series fits.
+    """
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def hours_by_series(raw: DataFrame) -> DataFrame:
     """Per-hour rows of ``deliveries_by_hour``, hash-partitioned by series for the steps after."""
-    return deliveries_by_hour(raw).repartition(*SERIES_KEYS)
+    return deliveries_by_hour(raw).repartition(series_partitions(raw), *SERIES_KEYS)
 
 
 def dedup(raw: DataFrame) -> DataFrame:

@@ -57,7 +57,8 @@ def inventory(lines: DataFrame) -> DataFrame:
 
 def _parsed(lines: DataFrame) -> DataFrame:
     """Every line of every weather file with its fields and per-line checks."""
-    base = epw_lines(lines).repartition("series")
+    n = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    base = epw_lines(lines).repartition(n, "series")
     fields = F.split("line", ",", -1)
     parsed = base.select("*", fields.alias("_f"), F.size(fields).alias("_nf"))
     is_data = (F.col("line_no") > HEADER_LINES) & (F.col("line") != "")
