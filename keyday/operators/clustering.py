@@ -74,11 +74,16 @@ def series_candidates(x: np.ndarray, days: np.ndarray, methods, ks, n_init: int,
                 cands.append(dict(k=k, labels=labels, score=silhouette_score(x, labels, dist)))
         elif method == "GMM":
             for k in feasible:
-                raw, ll = gaussian_mixture(x, k, seed=seed)
+                try:
+                    raw, ll = gaussian_mixture(x, k, seed=seed)
+                except np.linalg.LinAlgError:
+                    continue  # a fit whose covariances stay singular is no candidate
                 labels = renumber_by_first_member(raw, days)
                 n_params = mixture_parameter_count(k, x.shape[1])
                 cands.append(dict(k=k, labels=labels, log_likelihood=ll, n_params=n_params,
                                   bic=bic(ll, n_params, len(x))))
+        if not cands:
+            continue
         if method == "GMM":
             best = min(cands, key=lambda c: (c["bic"], c["k"]))
         else:

@@ -18,13 +18,25 @@ from keyday.sources import weather_files
 LINES_SCHEMA = "file_name string, line_no int, line string"
 
 
-def folder_line_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Files landing in ``folder`` as a stream of (file_name, line_no, line)."""
-    text = (spark.readStream.format("text").option("wholetext", True).load(folder)
-            .select(F.col("_metadata.file_name").alias("_raw_name"), "value"))
-    name = F.url_decode(F.regexp_replace(F.col("_raw_name"), r"\+", "%2B"))
-    lines = text.select(name.alias("file_name"),
-                        F.posexplode(F.split(F.regexp_replace("value", r"\n$", ""), "\n")).alias("_i", "line"))
+def folder_file_stream(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
+    """Files landing in ``folder`` as a stream of whole files: (file_name, text).
+
+    A file arrives as one binary record, so it is always parsed from all of its lines. The
+    streaming file source can hand the same whole file to a micro-batch more than once;
+    ``file_lines`` keeps one copy per file name within each batch.
+    """
+    schema = "path string, modificationTime timestamp, length long, content binary"
+    files = (spark.readStream.format("binaryFile").schema(schema).option("pathGlobFilter", pattern)
+             .load(folder))
+    return files.select(F.regexp_extract("path", r"([^/]*)$", 1).alias("file_name"),
+                        F.decode("content", "UTF-8").alias("text"))
+
+
+def file_lines(files: DataFrame) -> DataFrame:
+    """Whole files (file_name, text) as numbered lines, one copy of each file."""
+    one = files.dropDuplicates(["file_name"])
+    lines = one.select("file_name",
+                       F.posexplode(F.split(F.regexp_replace("text", r"\n$", ""), "\n")).alias("_i", "line"))
     return lines.select("file_name", (F.col("_i") + 1).cast("int").alias("line_no"), "line")
 
 
@@ -38,9 +50,15 @@ def line_table_stream(spark: SparkSession, folder: str, pattern: str = "*.parque
 
 def ingest_weather_files(lines: DataFrame, readings_table: str, rejects_table: str, checkpoint: str,
                          available_now: bool = True) -> StreamingQuery:
-    """Parse each arriving weather file once into hourly rows; list rejected files on the side."""
+    """Parse each arriving weather file once into hourly rows; list rejected files on the side.
+
+    ``lines`` is a stream of (file_name, line_no, line) or of whole files (file_name, text).
+    """
+    whole_files = "text" in lines.columns
 
     def on_batch(batch: DataFrame, _batch_id: int) -> None:
+        if whole_files:
+            batch = file_lines(batch)
         batch = batch.persist()
         readings = weather_files.hourly_readings(batch)
         (readings.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

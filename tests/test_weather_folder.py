@@ -168,3 +168,16 @@ def test_folder_job_outputs_restart_and_rerun(spark, lines):
     exports.write_representative_days_csv(rep.where(F.col("series") == "a+b"), out.representative_days)
     after = exports.read_representative_days_csv(spark, out.representative_days)
     assert sorted(map(tuple, after.collect())) == before
+
+
+def test_landing_folder_stream_parses_whole_files(spark, folder, lines):
+    from keyday.streaming import weather_files as file_streams
+
+    root = tempfile.mkdtemp(prefix="epw-stream-")
+    stream = file_streams.folder_file_stream(spark, folder)
+    file_streams.ingest_weather_files(stream, f"{root}/readings", f"{root}/rejects", f"{root}/ck")
+    got = file_streams.read_readings(spark, f"{root}/readings")
+    expected = weather_files.hourly_readings(lines)
+    assert sorted(map(tuple, got.select(*expected.columns).collect())) == sorted(map(tuple, expected.collect()))
+    rejected = {r["file_name"] for r in spark.read.parquet(f"{root}/rejects").collect()}
+    assert rejected == {"leap.epw", "short.epw", "repeat.epw", "bad value.epw"}
