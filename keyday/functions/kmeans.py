@@ -10,9 +10,12 @@ from __future__ import annotations
 import numpy as np
 
 
-def _sq_dist(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    diff = x[:, None, :] - centres[None, :, :]
-    return np.einsum("ijk,ijk->ij", diff, diff)
+def _sq_dist(x: np.ndarray, centres: np.ndarray, x_sq: np.ndarray | None = None) -> np.ndarray:
+    """Squared Euclidean distances from every row to every centre, by matrix products."""
+    if x_sq is None:
+        x_sq = np.einsum("ij,ij->i", x, x)
+    c_sq = np.einsum("ij,ij->i", centres, centres)
+    return np.maximum(x_sq[:, None] - 2.0 * (x @ centres.T) + c_sq[None, :], 0.0)
 
 
 def kmeans_plus_plus(x: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:

@@ -19,11 +19,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (BooleanType, DoubleType, IntegerType, LongType, StringType,
                                StructField)
 
-from keyday.constants import CANDIDATE_KS, METHODS, N_INIT, SEED
+from keyday.constants import CANDIDATE_KS, METHODS, N_INIT, SEED, VARIANCE_SHARE
 from keyday.functions.distances import pairwise_distances, silhouette_score
 from keyday.functions.kmeans import kmeans
 from keyday.functions.labels import n_distinct_rows, renumber_by_first_member
 from keyday.functions.mixture import bic, gaussian_mixture, mixture_parameter_count
+from keyday.functions.pca import principal_components
 from keyday.functions.ward import ward_cuts
 from keyday.operators.grouped import key_values, schema_with_keys, stack
 from keyday.session import ship
@@ -96,12 +97,15 @@ def series_candidates(x: np.ndarray, days: np.ndarray, methods, ks, n_init: int,
 
 
 def fit_candidates(scores: DataFrame, keys, methods=METHODS, ks=CANDIDATE_KS, n_init: int = N_INIT,
-                   seed: int = SEED, emit: str = "all", methods_col: str | None = None) -> DataFrame:
+                   seed: int = SEED, emit: str = "all", methods_col: str | None = None,
+                   point_col: str = "pc", variance: float = VARIANCE_SHARE) -> DataFrame:
     """Label rows of every candidate (``emit="all"``) or of the selected one per method (``"selected"``).
 
-    ``scores`` holds one row per series and day with the ``pc`` array of that day. With
-    ``methods_col``, each series is fitted only with the methods listed in that array column
-    (the same on all its rows), in the order of ``methods``.
+    ``scores`` holds one row per series and day with the array ``point_col`` of that day: the
+    principal-component scores ``pc``, or the standardised profile ``z``, which is then reduced
+    inside the same task (one decomposition per series, shared by all methods), so the series'
+    rows are fitted where they already sit. With ``methods_col``, each series is fitted only with
+    the methods listed in that array column (the same on all its rows), in the order of ``methods``.
     """
     keys = list(keys)
     methods = check_methods(methods)
@@ -113,7 +117,9 @@ def fit_candidates(scores: DataFrame, keys, methods=METHODS, ks=CANDIDATE_KS, n_
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("day_of_year", kind="stable")
         days = pdf["day_of_year"].to_numpy()
-        x = stack(pdf["pc"])
+        x = stack(pdf[point_col])
+        if point_col != "pc":
+            x = principal_components(x, variance).scores
         wanted = methods
         if methods_col is not None:
             listed = pdf[methods_col].iloc[0]
@@ -144,7 +150,7 @@ def fit_candidates(scores: DataFrame, keys, methods=METHODS, ks=CANDIDATE_KS, n_
         return out[names]
 
     ship(scores.sparkSession)
-    cols = [*keys, "day_of_year", "pc"] + ([methods_col] if methods_col else [])
+    cols = [*keys, "day_of_year", point_col] + ([methods_col] if methods_col else [])
     return scores.select(*cols).groupBy(*keys).applyInPandas(fit, schema)
 
 

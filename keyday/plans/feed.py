@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,7 +31,7 @@ class SeriesAnalysis:
     with exactly one row per series, day and hour.
     """
 
-    def __init__(self, calendar: DataFrame, keys, methods=METHODS, ks=CANDIDATE_KS, reuse: bool = True):
+    def __init__(self, calendar: DataFrame, keys, methods=METHODS, ks=CANDIDATE_KS, reuse="persist"):
         self.calendar = calendar
         self.keys = list(keys)
         self.methods = clustering.check_methods(methods)
@@ -44,13 +45,8 @@ class SeriesAnalysis:
 
     @cached_property
     def z(self) -> DataFrame:
-        """Standardised profiles. With ``reuse``, written once to the checkpoint folder: both the
-        reduction and the medoid search read it, and the lineage before the fits is cut."""
-        z = profiles.standardize(self.profiles, self.keys)
-        if self.reuse:
-            checkpoint_root(z.sparkSession)
-            z = z.checkpoint()
-        return z
+        """Standardised profiles, still in the series partitioning of the hourly rows."""
+        return profiles.standardize(self.profiles, self.keys)
 
     @cached_property
     def pc(self) -> DataFrame:
@@ -61,18 +57,28 @@ class SeriesAnalysis:
         return profiles.season_labels(self.profiles, self.keys)
 
     def fits(self, methods=None, emit: str = "all") -> DataFrame:
-        return clustering.fit_candidates(self.pc, self.keys, methods or self.methods, self.ks, emit=emit)
+        """Candidate labels fitted from z, reduced inside each series' task (no shuffle of z)."""
+        return clustering.fit_candidates(self.z, self.keys, methods or self.methods, self.ks, emit=emit,
+                                         point_col="z")
 
     def labels(self, methods=None) -> DataFrame:
         """Selected labels of every method: keys, algorithm, k, day_of_year, cluster, n_clusters, score.
 
-        With ``reuse`` the labels of each method list are checkpointed once, so every output built
-        from them (representative days, monthly counts, continuity) reads the same fitted labels.
+        The labels of each method list are fitted once and shared by every output built from
+        them (representative days, monthly counts, continuity). ``reuse="persist"`` keeps them
+        cached, so one query plans the hourly shuffles once and a lost executor refits only its
+        own series; ``reuse="checkpoint"`` writes them to the shared checkpoint folder and cuts the
+        lineage, for jobs that write several outputs in separate Spark jobs.
         """
         key = tuple(methods or self.methods)
         if key not in self._labels:
             labels = clustering.selected_labels(self.fits(list(key), emit="selected"), self.keys)
-            self._labels[key] = labels.checkpoint() if self.reuse else labels
+            if self.reuse == "checkpoint":
+                checkpoint_root(labels.sparkSession)
+                labels = labels.checkpoint()
+            elif self.reuse:
+                labels = labels.persist(StorageLevel.MEMORY_AND_DISK)
+            self._labels[key] = labels
         return self._labels[key]
 
     def representative_days(self, labels: DataFrame) -> DataFrame:
@@ -97,7 +103,7 @@ class SeriesAnalysis:
 class FeedAnalysis(SeriesAnalysis):
     """Every valid sensor-year of a raw hourly feed."""
 
-    def __init__(self, raw: DataFrame, methods=METHODS, ks=CANDIDATE_KS, reuse: bool = True):
+    def __init__(self, raw: DataFrame, methods=METHODS, ks=CANDIDATE_KS, reuse="persist"):
         self.raw = raw
         super().__init__(sensor_feed.hourly_calendar(raw), KEYS, methods, ks, reuse)
 
@@ -109,7 +115,7 @@ class FeedAnalysis(SeriesAnalysis):
 class FileAnalysis(SeriesAnalysis):
     """Every valid weather file of a folder, given as its table of lines."""
 
-    def __init__(self, lines: DataFrame, methods=METHODS, ks=CANDIDATE_KS, reuse: bool = True):
+    def __init__(self, lines: DataFrame, methods=METHODS, ks=CANDIDATE_KS, reuse="persist"):
         self.lines = lines
         readings = weather_files.hourly_readings(lines).drop("source_year")
         super().__init__(readings, ["series"], methods, ks, reuse)

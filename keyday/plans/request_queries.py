@@ -7,6 +7,7 @@ are served together: every distinct target is fitted once, with only the methods
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +15,7 @@ from keyday.constants import METHODS, THRESHOLD_DAYS
 from keyday.operators import clustering, continuity, representatives
 from keyday.plans.feed import KEYS, FeedAnalysis, FileAnalysis
 from keyday.sources import sensor_feed, weather_files
-from keyday.sources.tables import checkpoint_root, read_table
+from keyday.sources.tables import read_table
 
 
 def _canonical(entry: Column) -> Column:
@@ -75,9 +76,10 @@ def _serve(analysis, keys, wanted: DataFrame, asks: DataFrame) -> DataFrame:
     ``wanted`` has keys and ``methods`` (union of methods asked per target); ``asks`` has keys,
     request_id, the method and the request's threshold.
     """
-    pc = analysis.pc.join(wanted, keys)
-    fits = clustering.fit_candidates(pc, keys, METHODS, analysis.ks, emit="selected", methods_col="methods")
-    labels = clustering.selected_labels(fits, keys).checkpoint()
+    z = analysis.z.join(wanted, keys)
+    fits = clustering.fit_candidates(z, keys, METHODS, analysis.ks, emit="selected", methods_col="methods",
+                                     point_col="z")
+    labels = clustering.selected_labels(fits, keys).persist(StorageLevel.MEMORY_AND_DISK)
     rep = analysis.representative_days(labels)
     wide = representatives.monthly_counts_wide(labels, keys, ("algorithm",))
     per_request = wide.join(asks, keys + ["algorithm"])
@@ -95,11 +97,11 @@ def requested_analyses(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = read_table(spark, data_dir, "hourly_obs")
     norm = normalize_requests(read_table(spark, data_dir, "analysis_requests"), lines, raw)
     # One row per accepted request and method: small, and read by both kinds of target, so it is
-    # materialised once instead of validating every file and series again for each use.
-    checkpoint_root(spark)
+    # kept once instead of validating every file and series again for each use.
     ok = norm.where(F.col("status") == "ok").select(
         "request_id", "target_kind", "series", "sensor_id", "obs_year", "threshold",
-        F.explode("methods_clean").alias("algorithm")).checkpoint()
+        F.explode("methods_clean").alias("algorithm")).persist(StorageLevel.MEMORY_AND_DISK)
+    ok.count()  # materialised before the fits are planned, so its true size guides the joins
 
     file_asks = ok.where(F.col("target_kind") == "file").select("series", "request_id", "algorithm", "threshold")
     file_wanted = file_asks.groupBy("series").agg(F.collect_set("algorithm").alias("methods"))

@@ -413,7 +413,7 @@ def store_sensor_year_days(spark: SparkSession, raw: DataFrame, output_root: str
     status = sensor_feed.series_status(sensor_feed.hours_by_series(raw)).withColumn("bucket", bucket).checkpoint()
     keyed_tables.upsert(spark, status.where(F.size("reasons") > 0).select(*KEYS, "bucket", "n_hours", "reasons"),
                         rejects_path, KEYS, ["obs_year", "bucket"], replace_keys=status.select(*KEYS, "bucket"))
-    analysis = FeedAnalysis(raw, methods=methods or ("kMeans", "GMM", "HAC"))
+    analysis = FeedAnalysis(raw, methods=methods or ("kMeans", "GMM", "HAC"), reuse="checkpoint")
     labels = analysis.labels()
     rep = analysis.representative_days(labels).select(
         *KEYS, "Algorithm", "Cluster", "Month", "Day", "Total_Days").withColumn("bucket", bucket)
