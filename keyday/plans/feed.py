@@ -14,7 +14,6 @@ from functools import cached_property
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from keyday.constants import CANDIDATE_KS, METHODS, SERIES_KEYS, THRESHOLD_DAYS
 from keyday.operators import clustering, continuity, profiles, reduction, representatives
@@ -124,6 +123,3 @@ class FileAnalysis(SeriesAnalysis):
     def from_tables(cls, spark: SparkSession, data_dir: str, **kw) -> "FileAnalysis":
         return cls(read_table(spark, data_dir, "weather_file_lines"), **kw)
 
-
-def only(labels: DataFrame, algorithm: str) -> DataFrame:
-    return labels.where(F.col("algorithm") == algorithm)

@@ -9,9 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyday.constants import MEASURES
 from keyday.operators import clustering, continuity, distances, profiles, reduction, representatives
-from keyday.plans.feed import KEYS, FeedAnalysis, only
+from keyday.plans.feed import KEYS, FeedAnalysis
 from keyday.sources import sensor_feed
 from keyday.sources.tables import read_table
 

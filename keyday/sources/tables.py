@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -34,17 +33,3 @@ def checkpoint_root(spark: SparkSession) -> str:
 def job_folder(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job`` under the checkpoint root."""
     return f"{checkpoint_root(spark).rstrip('/')}/{job}/run-{uuid.uuid4().hex}"
-
-
-def stable_folder(spark: SparkSession, job: str) -> str:
-    """The fixed folder of ``job`` under the checkpoint root, kept across runs for restarts."""
-    return f"{checkpoint_root(spark).rstrip('/')}/{job}"
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so that a local folder can be listed."""
-    return path[5:] if path.startswith("file:") else path
-
-
-def exists(path: str) -> bool:
-    return os.path.exists(local_path(path))

@@ -58,7 +58,9 @@ def inventory(lines: DataFrame) -> DataFrame:
 def _parsed(lines: DataFrame) -> DataFrame:
     """Every line of every weather file with its fields and per-line checks."""
     n = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    base = epw_lines(lines).repartition(n, "series")
+    # Rows equal in (file_name, line_no) are copies of one line; one is kept, inside the series
+    # partitioning, so dropping them needs no further shuffle.
+    base = epw_lines(lines).repartition(n, "series").dropDuplicates(["series", "file_name", "line_no"])
     fields = F.split("line", ",", -1)
     parsed = base.select("*", fields.alias("_f"), F.size(fields).alias("_nf"))
     is_data = (F.col("line_no") > HEADER_LINES) & (F.col("line") != "")
