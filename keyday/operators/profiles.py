@@ -13,20 +13,24 @@ from pyspark.sql import functions as F
 from keyday.constants import CANDIDATE_KS, MEASURES
 
 
-def day_hour_matrix(calendar: DataFrame, keys) -> DataFrame:
-    """One row per (series, measure, day): ``values`` holds the 24 hourly readings in hour order."""
-    keys = list(keys)
-    long = calendar.unpivot(keys + ["day_of_year", "hour"], list(MEASURES), "measure", "value")
-    cells = long.groupBy(*keys, "measure", "day_of_year").agg(
-        F.array_sort(F.collect_list(F.struct("hour", "value"))).alias("_cells"))
-    return cells.select(*keys, "measure", "day_of_year",
-                        F.transform("_cells", lambda c: c["value"]).alias("values"))
-
-
 def _field_getter(name: str):
     return lambda cell: cell[name].cast("double")
 
 
+def day_hour_matrix(calendar: DataFrame, keys) -> DataFrame:
+    """One row per (series, measure, day): ``values`` holds the 24 hourly readings in hour order.
+
+    The hours are gathered per day first (inside the series partitioning) and split into measures
+    afterwards, so no per-measure copy of the readings is shuffled.
+    """
+    keys = list(keys)
+    days = calendar.groupBy(*keys, "day_of_year").agg(
+        F.array_sort(F.collect_list(F.struct("hour", *MEASURES))).alias("_cells"))
+    rows = F.array(*[F.struct(F.lit(m).alias("measure"), F.transform("_cells", _field_getter(m)).alias("values"))
+                     for m in MEASURES])
+    return days.select(*keys, "day_of_year", F.inline(rows)).select(*keys, "measure", "day_of_year", "values")
+
+
 def daily_profiles(calendar: DataFrame, keys) -> DataFrame:
     """One row per (series, day) with the 194-value ``features`` array, month and day_of_month."""
     keys = list(keys)

@@ -70,25 +70,53 @@ def monthly_matrix(wide: DataFrame, keys, algorithm_col: str = "algorithm") -> D
     return agg.select(*keys, "month", month_abbr(F.col("month")).alias("month_name"), "counts")
 
 
+def label_lookup(labels: DataFrame, keys) -> DataFrame:
+    """One row per series: ``day_cluster``, the cluster of day i at position i (1-based)."""
+    keys = list(keys)
+    per_series = labels.groupBy(*keys).agg(
+        F.array_sort(F.collect_list(F.struct("day_of_year", "cluster"))).alias("_l"))
+    return per_series.select(*keys, F.transform("_l", lambda x: x["cluster"]).alias("day_cluster"))
+
+
+def medoid_lookup(rep: DataFrame, keys) -> DataFrame:
+    """One row per series: a map from each medoid day to its (cluster, month, day, weight)."""
+    keys = list(keys)
+    entry = F.struct(F.col("Cluster").alias("cluster"), F.col("Month").alias("month"),
+                     F.col("Day").alias("day_of_month"), F.col("Total_Days").alias("weight"))
+    return rep.groupBy(*keys).agg(
+        F.map_from_entries(F.collect_list(F.struct("day_of_year", entry))).alias("medoids"))
+
+
 def cluster_mean_profiles(calendar: DataFrame, labels: DataFrame, keys) -> DataFrame:
-    """Average reading of each measure and hour over each cluster's member days, in original units."""
+    """Average reading of each measure and hour over each cluster's member days, in original units.
+
+    The labels travel as one small array per series and join on the series keys only, so the
+    hourly rows stay in their series partitioning (no hour-level shuffle).
+    """
     keys = list(keys)
-    joined = calendar.join(labels.select(*keys, "day_of_year", "cluster"), keys + ["day_of_year"])
+    joined = calendar.join(label_lookup(labels, keys), keys).withColumn(
+        "cluster", F.element_at("day_cluster", F.col("day_of_year")))
     long = joined.unpivot(keys + ["cluster", "day_of_year", "hour"], list(MEASURES), "measure", "value")
+    # A valid series has exactly one reading per day, hour and measure, so the row count of a
+    # (cluster, measure, hour) group is its number of member days.
     return long.groupBy(*keys, "cluster", "measure", "hour").agg(
         F.avg("value").alias("mean_value"),
-        F.count_distinct("day_of_year").cast("long").alias("n_days"))
+        F.count(F.lit(1)).alias("n_days"))
 
 
 def representative_hours(calendar: DataFrame, rep: DataFrame, keys) -> DataFrame:
-    """The 24 hourly readings of every representative day, with its weight."""
+    """The 24 hourly readings of every representative day, with its weight.
+
+    The medoids travel as one small map per series and join on the series keys only, so the
+    hourly rows stay in their series partitioning.
+    """
     keys = list(keys)
-    med = rep.select(*keys, F.col("Cluster").alias("cluster"), "day_of_year",
-                     F.col("Month").alias("month"), F.col("Day").alias("day_of_month"),
-                     F.col("Total_Days").alias("weight"))
-    joined = calendar.drop("month", "day_of_month").join(med, keys + ["day_of_year"])
-    return joined.select(*keys, "cluster", "hour", "day_of_year", "month", "day_of_month", "weight",
-                         *MEASURES)
+    joined = calendar.drop("month", "day_of_month").join(medoid_lookup(rep, keys), keys)
+    med = F.element_at("medoids", F.col("day_of_year"))
+    hit = joined.withColumn("_m", med).where(F.col("_m").isNotNull())
+    return hit.select(*keys, F.col("_m.cluster").alias("cluster"), "hour", "day_of_year",
+                      F.col("_m.month").alias("month"), F.col("_m.day_of_month").alias("day_of_month"),
+                      F.col("_m.weight").alias("weight"), *MEASURES)
 
 
 def representation_error(calendar: DataFrame, rep: DataFrame, keys) -> DataFrame:
@@ -96,9 +124,10 @@ def representation_error(calendar: DataFrame, rep: DataFrame, keys) -> DataFrame
     keys = list(keys)
     long = calendar.unpivot(keys + ["day_of_year", "hour"], list(MEASURES), "measure", "value")
     annual = long.groupBy(*keys, "measure").agg(F.avg("value").alias("annual_mean"))
-    med = rep.select(*keys, "day_of_year", F.col("Total_Days").alias("_w"))
-    daily = long.join(med, keys + ["day_of_year"]).groupBy(*keys, "measure", "day_of_year").agg(
-        F.avg("value").alias("_day_mean"), F.first("_w").alias("_w"))
+    hours = representative_hours(calendar, rep, keys)
+    med_long = hours.unpivot(keys + ["cluster", "weight", "hour"], list(MEASURES), "measure", "value")
+    daily = med_long.groupBy(*keys, "measure", "cluster").agg(
+        F.avg("value").alias("_day_mean"), F.first("weight").alias("_w"))
     weighted = daily.groupBy(*keys, "measure").agg(
         (F.sum(F.col("_day_mean") * F.col("_w")) / F.lit(365.0)).alias("weighted_mean"))
     out = annual.join(weighted, keys + ["measure"])
