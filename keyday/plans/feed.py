@@ -102,9 +102,10 @@ class SeriesAnalysis:
 class FeedAnalysis(SeriesAnalysis):
     """Every valid sensor-year of a raw hourly feed."""
 
-    def __init__(self, raw: DataFrame, methods=METHODS, ks=CANDIDATE_KS, reuse="persist"):
+    def __init__(self, raw: DataFrame, methods=METHODS, ks=CANDIDATE_KS, reuse="persist",
+                 skip: DataFrame | None = None):
         self.raw = raw
-        super().__init__(sensor_feed.hourly_calendar(raw), KEYS, methods, ks, reuse)
+        super().__init__(sensor_feed.hourly_calendar(raw, skip=skip), KEYS, methods, ks, reuse)
 
     @classmethod
     def from_tables(cls, spark: SparkSession, data_dir: str, **kw) -> "FeedAnalysis":

@@ -399,20 +399,24 @@ def store_sensor_year_days(spark: SparkSession, raw: DataFrame, output_root: str
     ``{output_root}/rejects`` with their reasons, and the others continue.
     """
     from keyday.sources import keyed_tables
+    from keyday.sources.tables import checkpoint_root
 
     table, rejects_path = f"{output_root}/representative_days", f"{output_root}/rejects"
     stored = keyed_tables.read_or_none(spark, table)
+    done = None
     if stored is not None:
         done = stored.select(*KEYS).distinct()
         if rerun is not None:
             done = done.join(rerun.select(*KEYS), KEYS, "left_anti")
-        raw = raw.join(done.select(F.col("sensor_id").alias("_s"), F.col("obs_year").alias("_y")),
-                       (F.col("sensor_id") == F.col("_s")) & (F.year("obs_time") == F.col("_y")), "left_anti")
     bucket = keyed_tables.sensor_bucket(F.col("sensor_id"))
-    status = sensor_feed.series_status(sensor_feed.hours_by_series(raw)).withColumn("bucket", bucket).checkpoint()
+    hours = sensor_feed.hours_by_series(raw)
+    if done is not None:
+        hours = hours.join(done, KEYS, "left_anti")
+    checkpoint_root(spark)
+    status = sensor_feed.series_status(hours).withColumn("bucket", bucket).checkpoint()
     keyed_tables.upsert(spark, status.where(F.size("reasons") > 0).select(*KEYS, "bucket", "n_hours", "reasons"),
                         rejects_path, KEYS, ["obs_year", "bucket"], replace_keys=status.select(*KEYS, "bucket"))
-    analysis = FeedAnalysis(raw, methods=methods or ("kMeans", "GMM", "HAC"), reuse="checkpoint")
+    analysis = FeedAnalysis(raw, methods=methods or ("kMeans", "GMM", "HAC"), reuse="checkpoint", skip=done)
     labels = analysis.labels()
     rep = analysis.representative_days(labels).select(
         *KEYS, "Algorithm", "Cluster", "Month", "Day", "Total_Days").withColumn("bucket", bucket)

@@ -150,16 +150,19 @@ def series_rejects(raw: DataFrame) -> DataFrame:
     return status.where(F.size("reasons") > 0).select(*SERIES_KEYS, "n_hours", "reasons")
 
 
-def valid_readings(raw: DataFrame) -> DataFrame:
+def valid_readings(raw: DataFrame, skip: DataFrame | None = None) -> DataFrame:
     """Winning readings of valid series only, partitioned by series.
 
     Validity needs every hour of a series, so it is computed with window aggregates over the
     series partition the rows already sit in: no join and no further shuffle, whatever the
-    number of series.
+    number of series. Series listed in ``skip`` (sensor_id, obs_year) are left out after the
+    rows are partitioned by series, so that anti join needs no shuffle of the readings either.
     """
     from pyspark.sql import Window
 
     hours = hours_by_series(raw)
+    if skip is not None:
+        hours = hours.join(skip.select(*SERIES_KEYS).distinct(), list(SERIES_KEYS), "left_anti")
     w = Window.partitionBy(*SERIES_KEYS)
     flagged = hours.select(
         "*",
@@ -173,9 +176,9 @@ def valid_readings(raw: DataFrame) -> DataFrame:
     return flagged.where(valid & ~F.col("conflicting")).drop("_n_hours", "_any_conflict", "_any_null")
 
 
-def hourly_calendar(raw: DataFrame, with_station: bool = False) -> DataFrame:
+def hourly_calendar(raw: DataFrame, with_station: bool = False, skip: DataFrame | None = None) -> DataFrame:
     """Valid readings stamped with day of year, hour, month and day of month, measures renamed."""
-    readings = valid_readings(raw)
+    readings = valid_readings(raw, skip)
     return readings.select(
         *(("station_id",) if with_station else ()),
         *SERIES_KEYS,
