@@ -27,6 +27,7 @@ _LEAP = "((obs_year % 4 = 0 AND obs_year % 100 <> 0) OR obs_year % 400 = 0)"
 _STATUS = _WINNERS + f""",
 _series AS (
   SELECT sensor_id, CAST(year(obs_time) AS INTEGER) AS obs_year, count(*) AS n_hours,
+         count(*) FILTER (WHERE obs_time = date_trunc('hour', obs_time)) AS n_slots,
          bool_or(n_top > 1) AS any_conflict
   FROM _hour GROUP BY ALL),
 _nulls AS (
@@ -36,7 +37,7 @@ _status AS (
   SELECT s.sensor_id, s.obs_year, s.n_hours,
          list_filter([CASE WHEN any_conflict THEN 'conflicting_hour' END,
                       CASE WHEN {_LEAP} THEN 'leap_year' END,
-                      CASE WHEN n_hours < CASE WHEN {_LEAP} THEN 8784 ELSE 8760 END THEN 'missing_hours' END,
+                      CASE WHEN n_slots < CASE WHEN {_LEAP} THEN 8784 ELSE 8760 END THEN 'missing_hours' END,
                       CASE WHEN coalesce(any_null, false) THEN 'null_measure' END],
                      lambda x: x IS NOT NULL) AS reasons
   FROM _series s LEFT JOIN _nulls n USING (sensor_id, obs_year))"""
@@ -48,7 +49,7 @@ _cal AS (
          CAST(month(w.obs_time) AS INTEGER) AS month, CAST(day(w.obs_time) AS INTEGER) AS day_of_month,
          w.dbt AS DBT, w.dpt AS DPT, w.rh AS RH, w.ghr AS GHR, w.dnr AS DNR, w.dhr AS DHR, w.ws AS WS, w.wd AS WD
   FROM _win w JOIN _status s ON w.sensor_id = s.sensor_id AND CAST(year(w.obs_time) AS INTEGER) = s.obs_year
-  WHERE len(s.reasons) = 0)"""
+  WHERE len(s.reasons) = 0 AND w.obs_time = date_trunc('hour', w.obs_time))"""
 
 _PROFILES = _CALENDAR + """,
 _prof AS (

@@ -120,14 +120,20 @@ def _any_null_measure() -> Column:
     return cond
 
 
+def _on_the_hour() -> Column:
+    return F.col("obs_time") == F.date_trunc("hour", F.col("obs_time"))
+
+
 def series_status(hours: DataFrame) -> DataFrame:
     """Validation of every series from per-hour rows: n_hours and the sorted list of reasons.
 
     Reasons: conflicting_hour, leap_year, missing_hours, null_measure (alphabetical). A series
-    with no reason is valid.
+    with no reason is valid. n_hours counts distinct obs_time; a year is complete when every one
+    of its on-the-hour slots appears.
     """
     agg = hours.groupBy(*SERIES_KEYS).agg(
         F.count(F.lit(1)).alias("n_hours"),
+        F.count_if(_on_the_hour()).alias("_n_slots"),
         F.count_if(F.col("conflicting")).alias("_n_conflicting"),
         F.count_if(~F.col("conflicting") & _any_null_measure()).alias("_n_null"),
         F.sum("n_deliveries").alias("n_rows"),
@@ -137,7 +143,7 @@ def series_status(hours: DataFrame) -> DataFrame:
     reasons = F.array_compact(F.array(
         F.when(F.col("_n_conflicting") > 0, F.lit("conflicting_hour")),
         F.when(_is_leap(year), F.lit("leap_year")),
-        F.when(F.col("n_hours") < expected_hours(year), F.lit("missing_hours")),
+        F.when(F.col("_n_slots") < expected_hours(year), F.lit("missing_hours")),
         F.when(F.col("_n_null") > 0, F.lit("null_measure")),
     ))
     return agg.select(*SERIES_KEYS, "station_id", "n_rows", "n_hours",
@@ -166,14 +172,15 @@ def valid_readings(raw: DataFrame, skip: DataFrame | None = None) -> DataFrame:
     w = Window.partitionBy(*SERIES_KEYS)
     flagged = hours.select(
         "*",
-        F.count(F.lit(1)).over(w).alias("_n_hours"),
+        F.count_if(_on_the_hour()).over(w).alias("_n_hours"),
         F.max(F.col("conflicting").cast("int")).over(w).alias("_any_conflict"),
         F.max((~F.col("conflicting") & _any_null_measure()).cast("int")).over(w).alias("_any_null"),
     )
     year = F.col("obs_year")
     valid = ((F.col("_n_hours") >= expected_hours(year)) & ~_is_leap(year)
              & (F.col("_any_conflict") == 0) & (F.col("_any_null") == 0))
-    return flagged.where(valid & ~F.col("conflicting")).drop("_n_hours", "_any_conflict", "_any_null")
+    keep = valid & ~F.col("conflicting") & _on_the_hour()
+    return flagged.where(keep).drop("_n_hours", "_any_conflict", "_any_null")
 
 
 def hourly_calendar(raw: DataFrame, with_station: bool = False, skip: DataFrame | None = None) -> DataFrame:

@@ -80,3 +80,15 @@ def test_merge_row_by_row_in_reverse_order(spark):
     for r in reversed(ROWS):
         keyed_tables.merge_into_clean_table(spark, spark.createDataFrame([r], SCHEMA), path)
     assert clean_rows(keyed_tables.read_clean_table(spark, path)) == expected
+
+
+def test_off_hour_readings_do_not_fill_a_missing_hour(spark):
+    # A made-up full year for one sensor with one hour missing and one reading at half past.
+    base = dt.datetime(2019, 1, 1)
+    rows = [row(5, 0, 1.0, base)[:2] + (base + dt.timedelta(hours=h),) + row(5, 0, 1.0, base)[3:]
+            for h in range(8760) if h != 100]
+    rows.append(row(5, 0, 1.0, base)[:2] + (base + dt.timedelta(hours=100, minutes=30),) + row(5, 0, 1.0, base)[3:])
+    raw = spark.createDataFrame(rows, SCHEMA)
+    rej = sensor_feed.series_rejects(raw).collect()
+    assert len(rej) == 1 and rej[0]["reasons"] == ["missing_hours"] and rej[0]["n_hours"] == 8760
+    assert sensor_feed.hourly_calendar(raw).count() == 0
