@@ -15,7 +15,7 @@ from keyday.functions.kmeans import kmeans
 from keyday.functions.labels import n_distinct_rows, renumber_by_first_member
 from keyday.functions.mixture import bic, gaussian_mixture, mixture_parameter_count
 from keyday.functions.pca import principal_components
-from keyday.functions.ward import ward_cuts
+from keyday.functions.ward import ward_cuts, ward_cuts_chain
 
 
 def partition(labels):
@@ -85,6 +85,15 @@ def test_ward_matches_brute_force_and_cuts_nest(seed, n):
             assert len({coarse[i] for i in group}) == 1
 
 
+@settings(max_examples=60, deadline=None)
+@given(st.integers(min_value=0, max_value=10_000), st.integers(min_value=6, max_value=90))
+def test_chain_ward_gives_the_greedy_cuts(seed, n):
+    x = np.random.default_rng(seed).normal(size=(n, 4))
+    greedy, chain = ward_cuts(x, [2, 3, 4, 5]), ward_cuts_chain(x, [2, 3, 4, 5])
+    for k in (2, 3, 4, 5):
+        assert partition(greedy[k]) == partition(chain[k])
+
+
 # ---- k-means ---------------------------------------------------------------------------------
 
 @settings(max_examples=30, deadline=None)
