@@ -62,11 +62,27 @@ def normalize_requests(requests: DataFrame, lines: DataFrame, raw: DataFrame) ->
                          "methods_clean", "unknown_methods", "threshold", status.alias("status"))
 
 
+def targeted_inputs(requests: DataFrame, lines: DataFrame, raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Only the weather-file lines and feed rows of the requested targets.
+
+    Validation and fitting of requests then cost in proportion to what is requested, not to the
+    whole feed; the target lists are small and the filters are semi joins.
+    """
+    files = requests.where(F.col("target_kind") == "file").select("file_name").distinct()
+    sensor_years = requests.where(F.col("target_kind") == "sensor_year").select(
+        F.col("sensor_id").alias("_sensor"), F.col("obs_year").alias("_year")).distinct()
+    lines_t = lines.join(files, "file_name", "left_semi")
+    raw_t = raw.join(sensor_years, (F.col("sensor_id") == F.col("_sensor"))
+                     & (F.year("obs_time") == F.col("_year")), "left_semi")
+    return lines_t, raw_t
+
+
 def request_method_normalization(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned analysis requests with canonical methods, threshold and one status each."""
-    norm = normalize_requests(read_table(spark, data_dir, "analysis_requests"),
-                              read_table(spark, data_dir, "weather_file_lines"),
-                              read_table(spark, data_dir, "hourly_obs"))
+    requests = read_table(spark, data_dir, "analysis_requests")
+    lines_t, raw_t = targeted_inputs(requests, read_table(spark, data_dir, "weather_file_lines"),
+                                     read_table(spark, data_dir, "hourly_obs"))
+    norm = normalize_requests(requests, lines_t, raw_t)
     return norm.select("request_id", "methods_clean", "unknown_methods", "threshold", "status")
 
 
@@ -93,9 +109,13 @@ def _serve(analysis, keys, wanted: DataFrame, asks: DataFrame) -> DataFrame:
 
 def requested_analyses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Representative days and continuity for every valid request's methods and threshold."""
-    lines = read_table(spark, data_dir, "weather_file_lines")
-    raw = read_table(spark, data_dir, "hourly_obs")
-    norm = normalize_requests(read_table(spark, data_dir, "analysis_requests"), lines, raw)
+    requests = read_table(spark, data_dir, "analysis_requests")
+    lines_t, raw_t = targeted_inputs(requests, read_table(spark, data_dir, "weather_file_lines"),
+                                     read_table(spark, data_dir, "hourly_obs"))
+    # The requested targets' rows are read once: validation and fitting both use them.
+    lines = lines_t.persist(StorageLevel.MEMORY_AND_DISK)
+    raw = raw_t.persist(StorageLevel.MEMORY_AND_DISK)
+    norm = normalize_requests(requests, lines, raw)
     # One row per accepted request and method: small, and read by both kinds of target, so it is
     # kept once instead of validating every file and series again for each use.
     ok = norm.where(F.col("status") == "ok").select(
