@@ -64,3 +64,40 @@ def representative_day_shift_sensitivity(spark: SparkSession, data_dir: str) ->
                       F.size("days_shifted").alias("n_clusters_shifted"),
                       (F.col("days_plain") == F.col("days_shifted")).alias("same_days"),
                       "days_plain", "days_shifted")
+
+
+def file_vs_sensor_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per valid weather file matched to exactly one station by its header's station code, and per
+    valid sensor-year of that station: how alike the file's and the year's Ward partitions of the
+    calendar are (Rand and adjusted Rand index by day of year), their numbers of clusters, and the
+    two annual mean dry-bulb temperatures.
+
+    It shows whether a typical-year file stands for the years actually measured at its site.
+    """
+    from keyday.plans.feed import FileAnalysis
+    from keyday.sources import weather_files
+
+    lines = read_table(spark, data_dir, "weather_file_lines")
+    stations = read_table(spark, data_dir, "weather_stations")
+    matched = weather_files.location_headers(lines, stations).where(F.col("station_id").isNotNull()).select(
+        "series", "station_id")
+    files = FileAnalysis(lines)
+    sensors = FeedAnalysis(read_table(spark, data_dir, "hourly_obs"))
+    file_labels = files.labels(["HAC"]).select("series", "day_of_year", F.col("cluster").alias("cluster_a"))
+    sensor_labels = sensors.labels(["HAC"]).select(*KEYS, "day_of_year", F.col("cluster").alias("cluster_b"))
+    # A sensor belongs to one station; two columns of the feed give the link.
+    sensor_station = sensors.raw.select("sensor_id", "station_id").distinct()
+    valid_years = sensor_labels.select(*KEYS).distinct().join(sensor_station, "sensor_id")
+    pairs = matched.join(valid_years, "station_id")
+    joined = (pairs.join(file_labels, "series")
+              .join(sensor_labels, KEYS + ["day_of_year"]))
+    keys = ["series", "station_id", *KEYS]
+    contingency = joined.groupBy(*keys, "cluster_a", "cluster_b").agg(F.count(F.lit(1)).alias("n_days"))
+    agree = agreement.rand_indices(contingency, keys)
+    k_file = file_labels.groupBy("series").agg(F.count_distinct("cluster_a").cast("int").alias("file_k"))
+    k_sensor = sensor_labels.groupBy(*KEYS).agg(F.count_distinct("cluster_b").cast("int").alias("sensor_k"))
+    dbt_file = files.calendar.groupBy("series").agg(F.avg("DBT").alias("file_mean_dbt"))
+    dbt_sensor = sensors.calendar.groupBy(*KEYS).agg(F.avg("DBT").alias("sensor_mean_dbt"))
+    out = agree.join(k_file, "series").join(k_sensor, KEYS).join(dbt_file, "series").join(dbt_sensor, KEYS)
+    return out.select("series", "station_id", *KEYS, "file_k", "sensor_k", "rand_index", "adjusted_rand_index",
+                      "file_mean_dbt", "sensor_mean_dbt")

@@ -49,3 +49,20 @@ def test_shift_with_no_instantaneous_measure_changes_nothing(spark, sf001):
     a = sorted(map(tuple, plain.profiles.select(*cols).collect()))
     b = sorted(map(tuple, shifted.profiles.select(*cols).collect()))
     assert a == b
+
+
+def test_file_vs_sensor_rand_index_matches_pair_count(spark, sf001):
+    from keyday.plans.feed import FileAnalysis
+    from keyday.plans.stability_queries import file_vs_sensor_comparison
+
+    rows = file_vs_sensor_comparison(spark, sf001).collect()
+    assert rows
+    file_labels = {(r["series"], r["day_of_year"]): r["cluster"] for r in
+                   FileAnalysis.from_tables(spark, sf001).labels(["HAC"]).collect()}
+    sensor_labels = {(r["sensor_id"], r["obs_year"], r["day_of_year"]): r["cluster"] for r in
+                     FeedAnalysis.from_tables(spark, sf001).labels(["HAC"]).collect()}
+    for r in rows:
+        a = [file_labels[(r["series"], d)] for d in range(1, 366)]
+        b = [sensor_labels[(r["sensor_id"], r["obs_year"], d)] for d in range(1, 366)]
+        assert r["rand_index"] == pytest.approx(brute_force(a, b))
+        assert r["file_k"] == len(set(a)) and r["sensor_k"] == len(set(b))
