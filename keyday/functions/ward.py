@@ -2,8 +2,7 @@
 
 Repeatedly merges the two clusters A, B with the lowest nA*nB/(nA+nB)*|cA - cB|^2 (Ward 1963).
 The merge costs are kept as a matrix of twice that value, which starts as the squared Euclidean
-distances and is updated by the Lance-Williams recurrence. One pass over the tree gives every
-requested cut, so the cuts are nested by construction.
+distances and is updated by the Lance-Williams recurrence.
 """
 
 from __future__ import annotations
@@ -12,55 +11,12 @@ import numpy as np
 
 
 def ward_cuts(x: np.ndarray, ks) -> dict[int, np.ndarray]:
-    """Labels (representative member index per cluster) for every k in ``ks``."""
-    x = np.asarray(x, dtype=np.float64)
-    n = x.shape[0]
-    wanted = {k for k in ks if 1 <= k <= n}
-    cuts: dict[int, np.ndarray] = {}
-    owner = np.arange(n)
-    if n in wanted:
-        cuts[n] = owner.copy()
-    if not wanted or n <= min(wanted):
-        return cuts
-    diff = x[:, None, :] - x[None, :, :]
-    cost = np.einsum("ijk,ijk->ij", diff, diff)
-    del diff
-    np.fill_diagonal(cost, np.inf)
-    size = np.ones(n)
-    clusters = n
-    stop = min(wanted)
-    while clusters > stop:
-        flat = int(np.argmin(cost))
-        i, j = divmod(flat, n)
-        if i > j:
-            i, j = j, i
-        ni, nj = size[i], size[j]
-        nk = size
-        merged = ((ni + nk) * cost[i] + (nj + nk) * cost[j] - nk * cost[i, j]) / (ni + nj + nk)
-        merged[i] = np.inf
-        merged[j] = np.inf
-        alive = np.isfinite(cost[i]) | np.isfinite(cost[j])
-        merged[~alive] = np.inf
-        cost[i, :] = merged
-        cost[:, i] = merged
-        cost[j, :] = np.inf
-        cost[:, j] = np.inf
-        size[i] = ni + nj
-        size[j] = 0
-        owner[owner == j] = i
-        clusters -= 1
-        if clusters in wanted:
-            cuts[clusters] = owner.copy()
-    return cuts
-
-
-def ward_cuts_chain(x: np.ndarray, ks) -> dict[int, np.ndarray]:
-    """The same Ward cuts by the nearest-neighbour chain, in O(n^2) time instead of O(n^3).
+    """Labels (a representative member index per cluster) of the Ward cut at every k in ``ks``.
 
-    Ward linkage is reducible, so merging reciprocal nearest neighbours as the chain finds them
-    gives the same hierarchy as always merging the globally cheapest pair (no ties assumed).
-    The merges are then replayed in order of cost to cut the tree at each k. Memory stays one
-    n x n cost matrix, as for ``ward_cuts``.
+    Uses the nearest-neighbour chain: Ward linkage is reducible, so merging reciprocal nearest
+    neighbours as the chain finds them gives the same hierarchy as always merging the globally
+    cheapest pair (no ties assumed), in O(n^2) time. The merges are then replayed in order of
+    cost to cut the tree at each k, so the cuts are nested. Memory is one n x n cost matrix.
     """
     x = np.asarray(x, dtype=np.float64)
     n = x.shape[0]

@@ -15,7 +15,7 @@ from keyday.functions.kmeans import kmeans
 from keyday.functions.labels import n_distinct_rows, renumber_by_first_member
 from keyday.functions.mixture import bic, gaussian_mixture, mixture_parameter_count
 from keyday.functions.pca import principal_components
-from keyday.functions.ward import ward_cuts, ward_cuts_chain
+from keyday.functions.ward import ward_cuts
 
 
 def partition(labels):
@@ -85,11 +85,54 @@ def test_ward_matches_brute_force_and_cuts_nest(seed, n):
             assert len({coarse[i] for i in group}) == 1
 
 
+def greedy_ward_cuts(x: np.ndarray, ks) -> dict[int, np.ndarray]:
+    """Reference: always merge the globally cheapest pair, updating costs by Lance-Williams."""
+    x = np.asarray(x, dtype=np.float64)
+    n = x.shape[0]
+    wanted = {k for k in ks if 1 <= k <= n}
+    cuts: dict[int, np.ndarray] = {}
+    owner = np.arange(n)
+    if n in wanted:
+        cuts[n] = owner.copy()
+    if not wanted or n <= min(wanted):
+        return cuts
+    diff = x[:, None, :] - x[None, :, :]
+    cost = np.einsum("ijk,ijk->ij", diff, diff)
+    del diff
+    np.fill_diagonal(cost, np.inf)
+    size = np.ones(n)
+    clusters = n
+    stop = min(wanted)
+    while clusters > stop:
+        flat = int(np.argmin(cost))
+        i, j = divmod(flat, n)
+        if i > j:
+            i, j = j, i
+        ni, nj = size[i], size[j]
+        nk = size
+        merged = ((ni + nk) * cost[i] + (nj + nk) * cost[j] - nk * cost[i, j]) / (ni + nj + nk)
+        merged[i] = np.inf
+        merged[j] = np.inf
+        alive = np.isfinite(cost[i]) | np.isfinite(cost[j])
+        merged[~alive] = np.inf
+        cost[i, :] = merged
+        cost[:, i] = merged
+        cost[j, :] = np.inf
+        cost[:, j] = np.inf
+        size[i] = ni + nj
+        size[j] = 0
+        owner[owner == j] = i
+        clusters -= 1
+        if clusters in wanted:
+            cuts[clusters] = owner.copy()
+    return cuts
+
+
 @settings(max_examples=60, deadline=None)
 @given(st.integers(min_value=0, max_value=10_000), st.integers(min_value=6, max_value=90))
 def test_chain_ward_gives_the_greedy_cuts(seed, n):
     x = np.random.default_rng(seed).normal(size=(n, 4))
-    greedy, chain = ward_cuts(x, [2, 3, 4, 5]), ward_cuts_chain(x, [2, 3, 4, 5])
+    greedy, chain = greedy_ward_cuts(x, [2, 3, 4, 5]), ward_cuts(x, [2, 3, 4, 5])
     for k in (2, 3, 4, 5):
         assert partition(greedy[k]) == partition(chain[k])
 
