@@ -7,7 +7,7 @@ series keys (plus day or position), so on input partitioned by series it runs wi
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyday.constants import CANDIDATE_KS, MEASURES
@@ -96,8 +96,12 @@ def feasible_cluster_counts(z_profiles: DataFrame, keys, ks=CANDIDATE_KS) -> Dat
                            (F.size(feasible) > 0).alias("analysable"))
 
 
+def season_of_month(month: Column) -> Column:
+    """Meteorological season of a month: 0 Dec-Feb, 1 Mar-May, 2 Jun-Aug, 3 Sep-Nov."""
+    return F.floor((month % 12) / 3).cast("int")
+
+
 def season_labels(profiles: DataFrame, keys) -> DataFrame:
-    """Meteorological season of every day as a cluster label: 0 Dec-Feb, 1 Mar-May, 2 Jun-Aug, 3 Sep-Nov."""
+    """Meteorological season of every day as a cluster label (see ``season_of_month``)."""
     keys = list(keys)
-    return profiles.select(*keys, "day_of_year",
-                           F.floor((F.col("month") % 12) / 3).cast("int").alias("cluster"))
+    return profiles.select(*keys, "day_of_year", season_of_month(F.col("month")).alias("cluster"))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyday.operators import clustering, continuity, distances, profiles, reduction, representatives
+from keyday.operators.calendar import day_of_month_of_day, month_of_day
 from keyday.plans.feed import KEYS, FeedAnalysis
 from keyday.sources import sensor_feed
 from keyday.sources.tables import read_table
@@ -120,7 +121,7 @@ def pca_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def cluster_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Season label of every day with its calendar date."""
     f = _single(spark, data_dir)
-    return f.profiles.select(*KEYS, F.floor((F.col("month") % 12) / 3).cast("int").alias("cluster"),
+    return f.profiles.select(*KEYS, profiles.season_of_month(F.col("month")).alias("cluster"),
                              "day_of_year", "month", "day_of_month")
 
 
@@ -356,13 +357,10 @@ def extreme_event_days(spark: SparkSession, data_dir: str) -> DataFrame:
     f = _feed(spark, data_dir)
     labels = f.labels(["HAC"])
     cont = f.continuity(labels).select(*KEYS, "cluster", "counts", "extreme_months")
-    days = labels.select(*KEYS, "cluster", "day_of_year").withColumn(
-        "month", F.month(F.date_add(F.to_date(F.lit("2025-01-01")), F.col("day_of_year") - 1)))
-    joined = days.join(cont, KEYS + ["cluster"])
-    hit = joined.where(F.array_contains("extreme_months", F.col("month")))
+    days = labels.select(*KEYS, "cluster", "day_of_year").withColumn("month", month_of_day(F.col("day_of_year")))
+    hit = days.join(cont, KEYS + ["cluster"]).where(F.array_contains("extreme_months", F.col("month")))
     return hit.select(*KEYS, "cluster", "day_of_year", "month",
-                      F.dayofmonth(F.date_add(F.to_date(F.lit("2025-01-01")), F.col("day_of_year") - 1))
-                      .alias("day_of_month"),
+                      day_of_month_of_day(F.col("day_of_year")).alias("day_of_month"),
                       F.element_at("counts", F.col("month")).cast("long").alias("month_count"))
 
 
