@@ -228,14 +228,15 @@ _day AS (
   SELECT h.sensor_id, CAST(h.obs_time AS DATE) AS obs_date,
          count(*) FILTER (WHERE h.n_top = 1 AND NOT {_NULL_MEASURE.replace('(', '(w.').replace(' OR ', ' OR w.')}) AS good,
          count(*) AS n
-  FROM _hour h LEFT JOIN _win w USING (sensor_id, obs_time) GROUP BY ALL),
+  FROM _hour h LEFT JOIN _win w USING (sensor_id, obs_time)
+  WHERE h.obs_time = date_trunc('hour', h.obs_time) GROUP BY ALL),
 _vals AS (
   SELECT sensor_id, CAST(obs_time AS DATE) AS obs_date, min(station_id) AS station_id,
          max(received_at) AS last_received_at,
          list(dbt ORDER BY obs_time) || list(dpt ORDER BY obs_time) || list(rh ORDER BY obs_time)
          || list(ghr ORDER BY obs_time) || list(dnr ORDER BY obs_time) || list(dhr ORDER BY obs_time)
          || list(ws ORDER BY obs_time) || list(wd ORDER BY obs_time) AS "values"
-  FROM _win GROUP BY ALL)
+  FROM _win WHERE obs_time = date_trunc('hour', obs_time) GROUP BY ALL)
 SELECT v.sensor_id, v.obs_date, v.station_id, v."values", v.last_received_at
 FROM _vals v JOIN _day d USING (sensor_id, obs_date) WHERE d.good = 24 AND d.n = 24"""
 
