@@ -60,12 +60,18 @@ def test_day_profiles_and_readiness_streams_in_batches(spark, sf001):
     assert normalized_rows([r.asDict() for r in got.collect()], cols) == normalized_rows(exp, cols)
 
     stream = feed_streams.feed_stream(spark, landing + "/*", raw.schema, max_files_per_trigger=1)
-    feed_streams.ingest_readiness(stream, f"{root}/clean2", f"{root}/ready", f"{root}/queue", f"{root}/ck2")
+    feed_streams.ingest_readiness(stream, f"{root}/clean2", f"{root}/ready", f"{root}/queue", f"{root}/ck2",
+                                  analyse_into=f"{root}/days")
     got = spark.read.parquet(f"{root}/ready").select("sensor_id", "obs_year", "n_hours", "ready", "ready_at")
     exp, cols = duckdb_rows(sf001, STREAM_SERIES_READINESS)
     assert normalized_rows([r.asDict() for r in got.collect()], cols) == normalized_rows(exp, cols)
     queued = spark.read.parquet(f"{root}/queue")
     assert queued.count() == queued.select("sensor_id", "obs_year").distinct().count() == got.where("ready").count()
+    # Every series that became ready was analysed as the batch job analyses it.
+    streamed = spark.read.parquet(f"{root}/days/representative_days").drop("bucket")
+    batch = sensor_queries.sensor_year_representative_days(spark, sf001)
+    cols = ["sensor_id", "obs_year", "Algorithm", "Cluster", "Month", "Day", "Total_Days"]
+    assert sorted(map(tuple, streamed.select(*cols).collect())) == sorted(map(tuple, batch.select(*cols).collect()))
 
 
 def test_weather_file_stream_parses_each_file_once(spark, sf001):
