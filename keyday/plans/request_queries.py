@@ -7,6 +7,8 @@ are served together: every distinct target is fitted once, with only the methods
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +17,7 @@ from keyday.constants import METHODS, THRESHOLD_DAYS
 from keyday.operators import clustering, continuity, representatives
 from keyday.plans.feed import KEYS, FeedAnalysis, FileAnalysis
 from keyday.sources import sensor_feed, weather_files
-from keyday.sources.tables import read_table
+from keyday.sources.tables import job_folder, read_table
 
 
 def _canonical(entry: Column) -> Column:
@@ -109,19 +111,31 @@ def _serve(analysis, keys, wanted: DataFrame, asks: DataFrame) -> DataFrame:
 
 def requested_analyses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Representative days and continuity for every valid request's methods and threshold."""
-    requests = read_table(spark, data_dir, "analysis_requests")
-    lines_t, raw_t = targeted_inputs(requests, read_table(spark, data_dir, "weather_file_lines"),
-                                     read_table(spark, data_dir, "hourly_obs"))
+    return serve_requests(spark, read_table(spark, data_dir, "analysis_requests"),
+                          read_table(spark, data_dir, "weather_file_lines"),
+                          read_table(spark, data_dir, "hourly_obs"),
+                          job_folder(spark, "requested_analyses"))
+
+
+def serve_requests(spark: SparkSession, requests: DataFrame, all_lines: DataFrame, all_raw: DataFrame,
+                   output_root: str) -> DataFrame:
+    """Serve a table of requests; the status of every request is written to
+    ``{output_root}/request_status`` as a side output, and the served rows are returned."""
+    lines_t, raw_t = targeted_inputs(requests, all_lines, all_raw)
     # The requested targets' rows are read once: validation and fitting both use them.
     lines = lines_t.persist(StorageLevel.MEMORY_AND_DISK)
     raw = raw_t.persist(StorageLevel.MEMORY_AND_DISK)
-    norm = normalize_requests(requests, lines, raw)
-    # One row per accepted request and method: small, and read by both kinds of target, so it is
-    # kept once instead of validating every file and series again for each use.
+    # One row per request, kept once: the status side output and the serving both read it.
+    norm = normalize_requests(requests, lines, raw).persist(StorageLevel.MEMORY_AND_DISK)
+    run = uuid.uuid4().hex
+    (norm.select("request_id", "methods_clean", "unknown_methods", "threshold", "status")
+     .write.mode("append").parquet(f"{output_root}/request_status/run_id={run}"))
+    # One row per accepted request and method; materialised before the fits are planned, so its
+    # true size guides the joins.
     ok = norm.where(F.col("status") == "ok").select(
         "request_id", "target_kind", "series", "sensor_id", "obs_year", "threshold",
         F.explode("methods_clean").alias("algorithm")).persist(StorageLevel.MEMORY_AND_DISK)
-    ok.count()  # materialised before the fits are planned, so its true size guides the joins
+    ok.count()
 
     file_asks = ok.where(F.col("target_kind") == "file").select("series", "request_id", "algorithm", "threshold")
     file_wanted = file_asks.groupBy("series").agg(F.collect_set("algorithm").alias("methods"))

@@ -167,3 +167,19 @@ def test_requested_analyses_follow_each_requests_threshold(spark, sf001):
     for r in rows:
         per.setdefault((r["request_id"], r["Algorithm"]), []).append(r["Total_Days"])
     assert all(sum(v) == 365 for v in per.values())
+
+
+def test_request_statuses_are_kept_as_a_side_output(spark, sf001):
+    import tempfile
+
+    from keyday.sources.tables import read_table
+
+    root = tempfile.mkdtemp(prefix="requests-")
+    requests = read_table(spark, sf001, "analysis_requests")
+    served = request_queries.serve_requests(spark, requests, read_table(spark, sf001, "weather_file_lines"),
+                                            read_table(spark, sf001, "hourly_obs"), root)
+    served.count()
+    status = spark.read.parquet(f"{root}/request_status")
+    expected = request_queries.request_method_normalization(spark, sf001)
+    cols = ["request_id", "status", "threshold"]
+    assert sorted(map(tuple, status.select(*cols).collect())) == sorted(map(tuple, expected.select(*cols).collect()))

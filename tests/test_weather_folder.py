@@ -155,6 +155,9 @@ def test_folder_job_outputs_restart_and_rerun(spark, lines):
     heads = [r["line"] for r in report.where(F.col("line").startswith("## ")).where(F.col("series") == "a+b")
              .orderBy("line_no").collect()]
     assert heads == ["## ALGORITHM: KMEANS", "## ALGORITHM: GMM", "## ALGORITHM: HAC"]
+    rejected = {r["file_name"]: r["reasons"] for r in spark.read.parquet(out.rejects).collect()}
+    assert rejected == {"leap.epw": ["bad_calendar", "row_count"], "short.epw": ["row_count"],
+                        "repeat.epw": ["repeated_hour"], "bad value.epw": ["non_numeric"]}
 
     # A restart finds every series done and writes nothing new.
     before = sorted(map(tuple, rep.collect()))
