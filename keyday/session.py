@@ -1,8 +1,9 @@
 """Making the package importable on the executors' Python workers.
 
-Grouped pandas steps run this package's numpy code on executors. Clusters normally receive it
-with ``spark-submit --py-files``; when they have not, ``ship`` zips the installed package once
-per SparkContext and adds it with ``addPyFile``, which Spark distributes to every executor.
+Grouped pandas steps run this package's numpy code on executors. On a cluster the package is
+shipped with ``spark-submit --py-files keyday.zip``. A local session (tests, notebooks) gets it
+from ``ship``, which zips the installed package once per SparkContext and adds it with
+``addPyFile``, so the Python workers import it whatever their working directory.
 """
 
 from __future__ import annotations
@@ -30,10 +31,10 @@ def _package_zip() -> str:
 
 
 def ship(spark: SparkSession) -> None:
-    """Add this package to the SparkContext's Python files, once per context."""
+    """Add this package to a local SparkContext's Python files, once per context."""
     sc = spark.sparkContext
     ident = id(sc._jsc) if getattr(sc, "_jsc", None) is not None else id(sc)
-    if ident in _SHIPPED:
+    if ident in _SHIPPED or not sc.master.startswith("local"):
         return
     sc.addPyFile(_package_zip())
     _SHIPPED.add(ident)
