@@ -44,8 +44,13 @@ class SeriesAnalysis:
 
     @cached_property
     def z(self) -> DataFrame:
-        """Standardised profiles, still in the series partitioning of the hourly rows."""
-        return profiles.standardize(self.profiles, self.keys)
+        """Standardised profiles, still in the series partitioning of the hourly rows.
+
+        With ``reuse`` they are persisted (memory, then local disk): the fits and the medoid search
+        both read them, and each would otherwise rebuild them from the raw readings.
+        """
+        z = profiles.standardize(self.profiles, self.keys)
+        return z.persist(StorageLevel.MEMORY_AND_DISK) if self.reuse else z
 
     @cached_property
     def pc(self) -> DataFrame:
