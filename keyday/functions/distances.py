@@ -1,27 +1,35 @@
 """Distance sums from each day to each cluster of one series (numpy, runs inside a task).
 
 Medoids and silhouettes only need, for every day, the *sum* of its Euclidean distances to the
-members of each cluster. The full distance matrix of a series lives only inside the task, in
-row blocks, and is never emitted.
+members of each cluster. The distance matrix of a series (365 x 365) lives only inside the task
+and is never emitted.
 """
 
 from __future__ import annotations
 
 import numpy as np
 
-_BLOCK = 64
+_NEAR = 1e-4
 
 
 def pairwise_distances(x: np.ndarray) -> np.ndarray:
-    """Exact Euclidean distances between all rows, computed from differences in row blocks."""
+    """Euclidean distances between all rows.
+
+    Squared distances come from one matrix product (|a|^2 + |b|^2 - 2 a.b). Where that loses
+    precision by cancellation (pairs much closer than their norms, below ``_NEAR`` of
+    |a|^2 + |b|^2), the distance is recomputed from the differences, so every entry keeps a relative
+    error far below the 1e-9 used to settle ties. The diagonal is exactly 0.
+    """
     x = np.asarray(x, dtype=np.float64)
-    n = x.shape[0]
-    out = np.empty((n, n))
-    for start in range(0, n, _BLOCK):
-        block = x[start:start + _BLOCK]
-        diff = block[:, None, :] - x[None, :, :]
-        out[start:start + _BLOCK] = np.sqrt(np.einsum("ijk,ijk->ij", diff, diff))
-    return out
+    sq = np.einsum("ij,ij->i", x, x)
+    scale = sq[:, None] + sq[None, :]
+    d2 = scale - 2.0 * (x @ x.T)
+    ii, jj = np.nonzero(d2 < _NEAR * scale)
+    if len(ii):
+        diff = x[ii] - x[jj]
+        d2[ii, jj] = np.einsum("ij,ij->i", diff, diff)
+    np.fill_diagonal(d2, 0.0)
+    return np.sqrt(np.maximum(d2, 0.0))
 
 
 def cluster_sums(dist: np.ndarray, labels: np.ndarray, n_clusters: int) -> tuple[np.ndarray, np.ndarray]:
