@@ -2,8 +2,8 @@
 
 The points (z or pc arrays) and the labels of a series are brought together with a cogroup on the
 series keys, so both stay in their series partitioning. Inside the task the distance matrix of
-the series (365 x 365) is built in row blocks and reduced at once to per-cluster sums; no pair is
-ever written out, except by ``member_pairs`` whose output is the pairs themselves.
+the series (365 x 365) is built and reduced at once to per-cluster sums; no pair is ever written
+out, except by ``member_pairs`` whose output is the pairs themselves.
 Medoids and silhouettes are then plain Spark aggregates over those sums.
 """
 
