@@ -39,10 +39,10 @@ def kmeans_plus_plus(x: np.ndarray, k: int, rng: np.random.Generator) -> np.ndar
 
 
 def _means(x: np.ndarray, labels: np.ndarray, k: int) -> np.ndarray:
-    sums = np.zeros((k, x.shape[1]))
-    np.add.at(sums, labels, x)
-    counts = np.bincount(labels, minlength=k).astype(np.float64)
-    return sums / np.maximum(counts, 1.0)[:, None]
+    onehot = np.zeros((k, len(labels)))
+    onehot[labels, np.arange(len(labels))] = 1.0
+    counts = onehot.sum(axis=1)
+    return (onehot @ x) / np.maximum(counts, 1.0)[:, None]
 
 
 def lloyd(x: np.ndarray, centres: np.ndarray, max_iter: int = 300) -> tuple[np.ndarray, float]:
