@@ -165,12 +165,18 @@ def test_folder_job_outputs_restart_and_rerun(spark, lines):
     again = exports.read_representative_days_csv(spark, out.representative_days)
     assert sorted(map(tuple, again.collect())) == before
 
-    # A rerun of one series replaces only its folder.
-    only = lines.where(F.col("file_name") == "a+b.epw")
-    file_queries.run_folder_job(spark, only, tempfile.mkdtemp(prefix="epw-rerun-"))
-    exports.write_representative_days_csv(rep.where(F.col("series") == "a+b"), out.representative_days)
+    # A rerun of one series with changed readings replaces only its own outputs.
+    shifted = lines.withColumn("line", F.when(
+        (F.col("file_name") == "a+b.epw") & (F.col("line_no") > 8),
+        F.regexp_replace("line", r"^(([^,]*,){6})([^,]*)", "$1" + "99.9")).otherwise(F.col("line")))
+    rerun = spark.createDataFrame([("a+b",)], "series string")
+    file_queries.run_folder_job(spark, shifted, root, rerun=rerun)
     after = exports.read_representative_days_csv(spark, out.representative_days)
-    assert sorted(map(tuple, after.collect())) == before
+    others = sorted(r for r in map(tuple, after.collect()) if r[0] != "a+b")
+    assert others == sorted(r for r in before if r[0] != "a+b")
+    redone = sorted(r for r in map(tuple, after.collect()) if r[0] == "a+b")
+    assert redone and redone != sorted(r for r in before if r[0] == "a+b")
+    assert sum(r[5] for r in redone) == 3 * 365
 
 
 def test_landing_folder_stream_parses_whole_files(spark, folder, lines):
