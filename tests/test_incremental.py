@@ -58,6 +58,12 @@ def test_day_profiles_and_readiness_streams_in_batches(spark, sf001):
                                                          "last_received_at")
     exp, cols = duckdb_rows(sf001, STREAM_SENSOR_DAY_PROFILES)
     assert normalized_rows([r.asDict() for r in got.collect()], cols) == normalized_rows(exp, cols)
+    stream = feed_streams.feed_stream(spark, landing + "/*", raw.schema, max_files_per_trigger=1)
+    again = feed_streams.ingest_day_profiles(stream, f"{root}/clean", f"{root}/profiles", f"{root}/ck1")
+    assert again.lastProgress is None or again.lastProgress["numInputRows"] == 0
+    got = spark.read.parquet(f"{root}/profiles").select("sensor_id", "obs_date", "station_id", "values",
+                                                         "last_received_at")
+    assert normalized_rows([r.asDict() for r in got.collect()], cols) == normalized_rows(exp, cols)
 
     stream = feed_streams.feed_stream(spark, landing + "/*", raw.schema, max_files_per_trigger=1)
     feed_streams.ingest_readiness(stream, f"{root}/clean2", f"{root}/ready", f"{root}/queue", f"{root}/ck2",
@@ -91,6 +97,12 @@ def test_weather_file_stream_parses_each_file_once(spark, sf001):
         normalized_rows([r.asDict() for r in expected.collect()], cols)
     rejects = spark.read.parquet(f"{root}/rejects").select("file_name", "reasons").collect()
     assert {r["file_name"] for r in rejects} == {r["file_name"] for r in weather_files.rejects(lines).collect()}
+    # A restart on the same checkpoint parses no file again and changes nothing.
+    before = sorted(map(tuple, got.collect()))
+    again = file_streams.ingest_weather_files(file_streams.line_table_stream(spark, landing + "/*"),
+                                              f"{root}/readings", f"{root}/rejects", f"{root}/ck")
+    assert again.lastProgress is None or again.lastProgress["numInputRows"] == 0
+    assert sorted(map(tuple, file_streams.read_readings(spark, f"{root}/readings").collect())) == before
 
 
 def test_stored_sensor_year_days_restart_and_rerun(spark, sf001):
