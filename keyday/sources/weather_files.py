@@ -55,12 +55,9 @@ def inventory(lines: DataFrame) -> DataFrame:
     return epw_lines(lines).groupBy("file_name", "series").agg(F.count(F.lit(1)).alias("n_lines"))
 
 
-def _parsed(lines: DataFrame) -> DataFrame:
-    """Every line of every weather file with its fields and per-line checks."""
-    n = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # Rows equal in (file_name, line_no) are copies of one line; one is kept, inside the series
-    # partitioning, so dropping them needs no further shuffle.
-    base = epw_lines(lines).repartition(n, "series").dropDuplicates(["series", "file_name", "line_no"])
+def _line_checks(lines: DataFrame) -> DataFrame:
+    """Every line of every weather file with its fields and per-line checks (no shuffle)."""
+    base = epw_lines(lines)
     fields = F.split("line", ",", -1)
     parsed = base.select("*", fields.alias("_f"), F.size(fields).alias("_nf"))
     is_data = (F.col("line_no") > HEADER_LINES) & (F.col("line") != "")
@@ -89,22 +86,28 @@ def _parsed(lines: DataFrame) -> DataFrame:
 
 
 def file_status(lines: DataFrame) -> DataFrame:
-    """Per weather file: series and the sorted list of reasons it cannot give a full year."""
-    p = _parsed(lines)
+    """Per weather file: series and the sorted list of reasons it cannot give a full year.
+
+    Every test is an aggregate that copies of a line (rows equal in file and line number) cannot
+    change: flags take a maximum, counts count distinct line numbers. The aggregates combine
+    partial results, and the distinct counts are spread over line numbers, so a file of any size
+    never lands whole in one task.
+    """
+    p = _line_checks(lines)
     agg = p.groupBy("file_name", "series").agg(
         F.max(F.coalesce(F.col("header_ok"), F.lit(False))).alias("_header"),
-        F.count_if("is_data").alias("_n_data"),
-        F.count_if(F.col("is_data") & ~F.col("is_row")).alias("_n_short"),
-        F.count_if("bad_number").alias("_n_bad_number"),
-        F.count_if("bad_date").alias("_n_bad_date"),
-        F.count("mdh").alias("_n_mdh"),
+        F.count_distinct(F.when(F.col("is_data"), F.col("line_no"))).alias("_n_data"),
+        F.max(F.col("is_data") & ~F.col("is_row")).alias("_short"),
+        F.max("bad_number").alias("_bad_number"),
+        F.max("bad_date").alias("_bad_date"),
+        F.count_distinct(F.when(F.col("mdh").isNotNull(), F.col("line_no"))).alias("_n_mdh"),
         F.count_distinct("mdh").alias("_n_mdh_distinct"),
     )
     reasons = F.array_compact(F.array(
-        F.when(F.col("_n_bad_date") > 0, F.lit("bad_calendar")),
+        F.when(F.col("_bad_date"), F.lit("bad_calendar")),
         F.when(~F.col("_header"), F.lit("bad_header")),
-        F.when(F.col("_n_short") > 0, F.lit("field_count")),
-        F.when(F.col("_n_bad_number") > 0, F.lit("non_numeric")),
+        F.when(F.col("_short"), F.lit("field_count")),
+        F.when(F.col("_bad_number"), F.lit("non_numeric")),
         F.when(F.col("_n_mdh") > F.col("_n_mdh_distinct"), F.lit("repeated_hour")),
         F.when(F.col("_n_data") != HOURS_PER_YEAR, F.lit("row_count")),
     ))
@@ -119,12 +122,14 @@ def rejects(lines: DataFrame) -> DataFrame:
 def hourly_readings(lines: DataFrame) -> DataFrame:
     """The hourly rows of every valid weather file, keyed by series, day of year and hour.
 
-    The validity test is a per-file aggregate over the same series-partitioned lines, so the
-    semi join back needs no further shuffle.
+    Only the lines of valid files (8,760 rows each) are hash-partitioned by series, where copies
+    of a line are dropped without a further shuffle; the days and fits after that run inside
+    this partitioning.
     """
-    p = _parsed(lines)
-    valid = file_status(lines).where(F.size("reasons") == 0).select("series")
-    rows = p.where("is_row").join(valid, "series", "left_semi")
+    n = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    valid = file_status(lines).where(F.size("reasons") == 0).select("file_name")
+    rows = (_line_checks(lines).where("is_row").join(valid, "file_name", "left_semi")
+            .repartition(n, "series").dropDuplicates(["series", "file_name", "line_no"]))
 
     def field(i: int) -> Column:
         return F.trim(F.get(F.col("_f"), i))
