@@ -149,7 +149,8 @@ def hourly_readings(lines: DataFrame) -> DataFrame:
 
 def location_headers(lines: DataFrame, stations: DataFrame) -> DataFrame:
     """The LOCATION header of every weather file, matched to the station catalogue by WMO code."""
-    first = epw_lines(lines).where((F.col("line_no") == 1) & F.col("line").startswith("LOCATION,"))
+    first = (epw_lines(lines).where((F.col("line_no") == 1) & F.col("line").startswith("LOCATION,"))
+             .dropDuplicates(["file_name"]))  # copies of line 1 give one header
     f = F.split("line", ",", -1)
 
     def text(i: int) -> Column:
