@@ -5,8 +5,8 @@ from __future__ import annotations
 from keyday.plans import file_sql, sensor_sql
 
 REQUEST_METHOD_NORMALIZATION = "WITH" + file_sql.FILE_STATUS_CTE + """,
-_files AS (SELECT file_name AS target_file, len(reasons) AS n_file_reasons FROM _status),""" + sensor_sql._STATUS.replace(
-    "_status AS (", "_sstatus AS (") + """,
+_files AS (SELECT file_name AS target_file, len(reasons) AS n_file_reasons FROM _status),""" + (
+    sensor_sql.STATUS_CTE.replace("_status AS (", "_sstatus AS (")) + """,
 _r AS (
   SELECT request_id, target_kind, file_name, sensor_id, obs_year,
          coalesce(methods, []) AS m, CAST(coalesce(threshold_days, 3) AS INTEGER) AS threshold

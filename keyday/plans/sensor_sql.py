@@ -19,8 +19,15 @@ _hour AS (SELECT sensor_id, obs_time, count(*) AS n_top FROM _top GROUP BY senso
 _win AS (SELECT t.* FROM _top t JOIN _hour h USING (sensor_id, obs_time) WHERE h.n_top = 1),
 _deliv AS (SELECT sensor_id, obs_time, count(*) AS n_deliveries FROM hourly_obs GROUP BY sensor_id, obs_time)"""
 
-_NULL_MEASURE = ("(dbt IS NULL OR dpt IS NULL OR rh IS NULL OR ghr IS NULL OR dnr IS NULL OR dhr IS NULL "
-                 "OR ws IS NULL OR wd IS NULL)")
+_MEASURE_COLUMNS = ("dbt", "dpt", "rh", "ghr", "dnr", "dhr", "ws", "wd")
+
+
+def _null_measure(prefix: str = "") -> str:
+    """SQL test that any of the eight measures is null, columns optionally qualified."""
+    return "(" + " OR ".join(f"{prefix}{c} IS NULL" for c in _MEASURE_COLUMNS) + ")"
+
+
+_NULL_MEASURE = _null_measure()
 
 _LEAP = "((obs_year % 4 = 0 AND obs_year % 100 <> 0) OR obs_year % 400 = 0)"
 
@@ -94,6 +101,9 @@ _medoid AS (
   WHERE s.own AND s.sum_distance / s.n_members <= m.mean * (1 + 1e-9)
   GROUP BY ALL)"""
 
+WINNERS_CTE = _WINNERS
+STATUS_CTE = _STATUS
+
 HOURLY_OBS_DEDUP = "WITH" + _WINNERS + """
 SELECT w.sensor_id, w.obs_time, w.station_id, w.dbt, w.dpt, w.rh, w.ghr, w.dnr, w.dhr, w.ws, w.wd,
        w.quality_flags, w.received_at, d.n_deliveries
@@ -226,7 +236,7 @@ FROM _status s JOIN _first f USING (sensor_id, obs_year)"""
 STREAM_SENSOR_DAY_PROFILES = "WITH" + _WINNERS + f""",
 _day AS (
   SELECT h.sensor_id, CAST(h.obs_time AS DATE) AS obs_date,
-         count(*) FILTER (WHERE h.n_top = 1 AND NOT {_NULL_MEASURE.replace('(', '(w.').replace(' OR ', ' OR w.')}) AS good,
+         count(*) FILTER (WHERE h.n_top = 1 AND NOT {_null_measure("w.")}) AS good,
          count(*) AS n
   FROM _hour h LEFT JOIN _win w USING (sensor_id, obs_time)
   WHERE h.obs_time = date_trunc('hour', h.obs_time) GROUP BY ALL),

@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 from keyday.plans import sensor_queries
-from keyday.plans.sensor_sql import _WINNERS
+from keyday.plans.sensor_sql import WINNERS_CTE
 from tests.conftest import duckdb_rows
 
-READINGS = "WITH" + _WINNERS + """,
+READINGS = "WITH" + WINNERS_CTE + """,
 _long AS (
   UNPIVOT (SELECT station_id, dbt, dpt, rh, ghr, dnr, dhr, ws, wd FROM _win)
   ON dbt, dpt, rh, ghr, dnr, dhr, ws, wd INTO NAME column_name VALUE value)

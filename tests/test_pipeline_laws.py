@@ -110,7 +110,8 @@ def test_day_silhouettes_average_to_the_series_silhouette(spark, sf001):
 def test_report_lines_shape(spark, sf001):
     lines = q.continuity_report_lines(spark, sf001)
     rep = q.hac_representative_days(spark, sf001)
-    n_clusters = {(r["sensor_id"], r["obs_year"]): r["c"] for r in rep.groupBy(*KEYS).agg(F.count("*").alias("c")).collect()}
+    counts = rep.groupBy(*KEYS).agg(F.count("*").alias("c")).collect()
+    n_clusters = {(r["sensor_id"], r["obs_year"]): r["c"] for r in counts}
     for (s, y), c in n_clusters.items():
         got = [r["line"] for r in lines.where((F.col("sensor_id") == s) & (F.col("obs_year") == y))
                .orderBy("line_no").collect()]
