@@ -190,3 +190,15 @@ def test_landing_folder_stream_parses_whole_files(spark, folder, lines):
     assert sorted(map(tuple, got.select(*expected.columns).collect())) == sorted(map(tuple, expected.collect()))
     rejected = {r["file_name"] for r in spark.read.parquet(f"{root}/rejects").collect()}
     assert rejected == {"leap.epw", "short.epw", "repeat.epw", "bad value.epw"}
+
+
+def test_copied_lines_change_nothing(spark, lines):
+    doubled = lines.unionByName(lines)
+    assert sorted(map(tuple, weather_files.rejects(doubled).collect())) == \
+        sorted(map(tuple, weather_files.rejects(lines).collect()))
+    a = weather_files.hourly_readings(lines)
+    b = weather_files.hourly_readings(doubled)
+    assert b.count() == a.count() and sorted(map(tuple, b.collect())) == sorted(map(tuple, a.collect()))
+    stations = spark.createDataFrame([(1, "000000")], "station_id long, wmo_code string")
+    assert weather_files.location_headers(doubled, stations).count() == \
+        weather_files.location_headers(lines, stations).count()
