@@ -26,7 +26,7 @@ from keyday.llm.common import run_batches
 from keyday.sources.tables import read_table
 
 ITEMS_AT_ONCE = 50_000
-WORDS_KEPT = 1 << 20
+WORDS_KEPT = 150_000
 FILTER_BITS = 22
 FOUND = "{id} long, item_id long, item_shingles int, shared_shingles int, containment double"
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from keyday.llm.common import run_batches
 from keyday.sources.tables import read_table
 
-WORDS_KEPT = 400_000
+WORDS_KEPT = 150_000
 NOWHERE = -1
 START, CONTINUE = 0, 1
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 import os
 import re
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +23,7 @@ from keyday.llm.range_coding import Block, FrequencyTable, decode, encode
 from keyday.sources.tables import job_folder, read_table
 
 BLOCK_IDS = 1 << 20
-WORDS_KEPT = 400_000
+WORDS_KEPT = 150_000
 END_ID = 1
 BLOCK_COLUMNS = ("part int, block int, part_start long, doc_ids array<long>, lengths array<long>, n_ids long, "
                  "lanes int, stream binary, states binary, offsets array<long>, checksum long")
@@ -31,6 +31,21 @@ BLOCK_COLUMNS = ("part int, block int, part_start long, doc_ids array<long>, len
 _encoders: dict[int, "WordEncoder"] = {}
 
 
+class Remembered(dict):
+    """Results of a function for arguments seen before; forgets all when it has grown too large."""
+
+    def __init__(self, find: Callable[[str], bytes]) -> None:
+        super().__init__()
+        self.find = find
+
+    def __missing__(self, key: str) -> bytes:
+        found = self.find(key)
+        if len(self) >= WORDS_KEPT:
+            self.clear()
+        self[key] = found
+        return found
+
+
 class WordEncoder:
     """Ids of texts under a tokenizer that drops white space, remembering words it has seen.
 
@@ -45,10 +60,8 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.added = re.compile("|".join(map(re.escape, (t.content for t in
-                                                         self.tokenizer.get_added_tokens_decoder().values()))) or "(?!)")
-        self.words: dict[str, bytes] = {}
-        self.pieces: dict[str, bytes] = {}
+        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.words, self.pieces = Remembered(self._word), Remembered(self._piece)
         self.letters = self._letters()
         self.plain = re.compile(f"([{''.join(map(chr, self.letters))}]+)([.,;:!?]*)").fullmatch if self.letters else None
         samples = ["Word", "word.", "Été,", "naïveté", "don't", "a1b", "ßtraße?!", "x"]
@@ -74,29 +87,18 @@ class WordEncoder:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def _piece(self, piece: str) -> bytes:
-        if (found := self.pieces.get(piece)) is None:
-            if len(self.pieces) >= WORDS_KEPT:
-                self.pieces.clear()
-            found = np.array([token.id for token in self.tokenizer.model.tokenize(piece)], "<u4").tobytes()
-            self.pieces[piece] = found
-        return found
+        return np.array([token.id for token in self.tokenizer.model.tokenize(piece)], "<u4").tobytes()
 
     def _word(self, word: str) -> bytes:
-        if (found := self.words.get(word)) is None:
-            if len(self.words) >= WORDS_KEPT:
-                self.words.clear()
-            if self.plain and (parts := self.plain(word)):
-                found = self._piece(parts[1].translate(self.letters)) + (self._word(parts[2]) if parts[2] else b"")
-            else:
-                found = self._whole(word)
-            self.words[word] = found
-        return found
+        if self.plain and (parts := self.plain(word)):
+            return self.pieces[parts[1].translate(self.letters)] + (self.words[parts[2]] if parts[2] else b"")
+        return self._whole(word)
 
     def encode(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit integers."""
-        if not self.by_word or self.added.search(text):
+        if not self.by_word or any(token in text for token in self.added):
             return self._whole(text)
-        return b"".join(map(self._word, text.split()))
+        return b"".join(map(self.words.__getitem__, text.split()))
 
 
 def encoder(definition: str) -> WordEncoder:

@@ -33,7 +33,7 @@ DISCOUNT = 0.75
 SLOTS = 1 << 21
 FOLDS = 5
 CALIBRATION_ROWS = 20_000
-WORDS_KEPT = 400_000
+WORDS_KEPT = 100_000
 MEASURED = ["top", "top_three", "whole", "toxic"]
 
 words_of = re.compile(r"[^\W\d_]+").findall
