@@ -425,8 +425,10 @@ def store_sensor_year_days(spark: SparkSession, raw: DataFrame, output_root: str
 
 def sensor_year_representative_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full job on the raw feed: clean, validate, cluster three ways, store representative days."""
+    from keyday.sources import keyed_tables
     from keyday.sources.tables import job_folder
 
     table = store_sensor_year_days(spark, read_table(spark, data_dir, "hourly_obs"),
                                    job_folder(spark, "sensor_year_days"))
-    return spark.read.parquet(table).select(*KEYS, "Algorithm", "Cluster", "Month", "Day", "Total_Days")
+    schema = "sensor_id bigint, obs_year int, Algorithm string, Cluster int, Month int, Day int, Total_Days bigint"
+    return keyed_tables.read_or_empty(spark, table, schema)

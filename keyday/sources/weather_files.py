@@ -69,7 +69,7 @@ def _line_checks(lines: DataFrame) -> DataFrame:
     numeric = F.lit(True)
     for i in EPW_FIELDS:
         numeric = numeric & field(i).rlike(_DECIMAL)
-    month, day, hour = (F.when(field(i).rlike(_INTEGER), field(i).cast("int")) for i in (1, 2, 3))
+    month, day, hour = (F.when(field(i).rlike(_INTEGER), field(i).try_cast("int")) for i in (1, 2, 3))
     # Non-leap calendar; any non-leap year gives the same ordinals.
     date = F.try_make_timestamp_ntz(F.lit(2025), month, day, F.lit(0), F.lit(0), F.lit(0))
     date_ok = date.isNotNull() & hour.between(1, 24)
@@ -134,15 +134,15 @@ def hourly_readings(lines: DataFrame) -> DataFrame:
     def field(i: int) -> Column:
         return F.trim(F.get(F.col("_f"), i))
 
-    month, day = field(1).cast("int"), field(2).cast("int")
+    month, day = field(1).try_cast("int"), field(2).try_cast("int")
     date = F.make_date(F.lit(2025), month, day)
     return rows.select(
         "series",
         F.dayofyear(date).alias("day_of_year"),
-        (field(3).cast("int") - 1).alias("hour"),
+        (field(3).try_cast("int") - 1).alias("hour"),
         month.alias("month"),
         day.alias("day_of_month"),
-        F.when(field(0).rlike(_INTEGER), field(0).cast("int")).alias("source_year"),
+        F.when(field(0).rlike(_INTEGER), field(0).try_cast("int")).alias("source_year"),
         *[field(i).cast("double").alias(m) for m, i in zip(MEASURES, EPW_FIELDS)],
     )
 
