@@ -47,7 +47,7 @@ def target_words(sizes: list[int], weights: list[float], most_repeats: int) -> l
 def apportion(weights: list[float], limits: list[int], seats: int) -> list[int]:
     """Sainte-Laguë seats: the highest quotients win, ties go to the earlier entry, none exceeds its limit.
 
-    Starts just below the seats that a common divisor gives, so the work does not grow with ``seats``.
+    Starts just below the seats that a common divisor gives, so that few are left to hand out one by one.
     """
     w, most = np.asarray(weights, float), np.asarray(limits, np.int64)
     seats = min(seats, int(most[w > 0].sum()))
@@ -58,9 +58,7 @@ def apportion(weights: list[float], limits: list[int], seats: int) -> list[int]:
     for _ in range(100):
         middle = (low + high) / 2
         low, high = (middle, high) if won(middle).sum() <= seats else (low, middle)
-    out = won(low)
-    if out.sum() > seats:
-        out = np.zeros(len(w), np.int64)
+    out = won(low * (1 - 1e-9))
     queue = [(-w[i] / (2 * out[i] + 1), i) for i in range(len(w)) if w[i] > 0 and out[i] < most[i]]
     heapq.heapify(queue)
     for _ in range(seats - int(out.sum())):
