@@ -7,17 +7,18 @@ what one class uses more than the other tells them apart. Characters rather than
 models know an insult in a form they have not seen.
 
 A word's evidence is the difference of its log-likelihoods. A document is compared by its strongest
-words, and by the sum over all words divided by the root of their number, which keeps the noise of
-short and long texts alike. A logistic curve, fitted on labelled documents that the counts have not
+words, by how many are strong, and by sums over its words divided by the root of their number, which
+keeps the noise of short and long texts alike. A logistic curve, fitted on labelled documents that the counts have not
 seen, turns these into the score.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from heapq import nlargest
+from itertools import repeat
+from math import log, log1p
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +35,9 @@ SLOTS = 1 << 21
 FOLDS = 5
 CALIBRATION_ROWS = 20_000
 WORDS_KEPT = 100_000
-MEASURED = ["top", "top_three", "whole", "toxic"]
+STRONG = 2.0
+RIDGE = 0.3
+MEASURED = ["top", "top_three", "whole", "n_strong", "strong", "n_words"]
 
 words_of = re.compile(r"[^\W\d_]+").findall
 
@@ -50,31 +53,41 @@ def grams(word: str) -> list[str]:
     return [marked[max(0, i - ORDER):i] for i in range(2, len(marked) + 1)]
 
 
-def gram_counts(labelled: DataFrame) -> DataFrame:
-    """Occurrences of every gram in toxic and in ordinary documents: ``gram``, ``toxic``, ``ordinary``."""
+def word_counts(labelled: DataFrame) -> DataFrame:
+    """Words of toxic and of ordinary documents: ``word``, ``toxic``, ``ordinary``.
+
+    A word counts once for every different word before it, so a text that was copied a thousand times
+    weighs no more than one.
+    """
 
     def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words: tuple[Counter, Counter] = Counter(), Counter()
-        found: dict[str, list[int]] = {}
+        pairs: set[tuple[str, str, int]] = set()
 
-        def add_grams() -> None:
-            for label in (0, 1):
-                for word, n in words[label].items():
-                    for gram in grams(word):
-                        found.setdefault(gram, [0, 0])[label] += n
-                words[label].clear()
+        def found() -> pa.RecordBatch:
+            columns = list(zip(*pairs)) or [(), (), ()]
+            pairs.clear()
+            return pa.RecordBatch.from_arrays([pa.array(columns[0], pa.string()), pa.array(columns[1], pa.string()),
+                                               pa.array(columns[2], pa.int32())], ["before", "word", "toxic"])
 
         for batch in batches:
             for text, label in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                words[label].update(words_of((text or "").lower()))
-                if len(words[label]) > WORDS_KEPT:
-                    add_grams()
-        add_grams()
-        counts = np.array(list(found.values()), np.int64).reshape(-1, 2)
-        yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.string()), pa.array(counts[:, 1]),
-                                          pa.array(counts[:, 0])], ["gram", "toxic", "ordinary"])
-
-    return (run_batches(labelled.select("text", "toxic"), work, "gram string, toxic long, ordinary long")
+                words = words_of((text or "").lower())
+                pairs.update(zip(["", *words], words, repeat(label)))
+                if len(pairs) > WORDS_KEPT:
+                    yield found()
+        yield found()
+
+    pairs = run_batches(labelled.select("text", F.col("toxic").cast("int")), work, "before string, word string, toxic int")
+    return (pairs.select("word", F.xxhash64("before").alias("before"), "toxic").distinct()
+            .groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("ordinary")))
+
+
+def gram_counts(words: DataFrame) -> DataFrame:
+    """Counts of every gram (see ``grams``) of counted words: ``gram``, ``toxic``, ``ordinary``."""
+    marked = F.concat(F.lit("<"), "word", F.lit(">"))
+    gram = F.transform(F.sequence(F.lit(2), F.length(marked)), lambda end: F.substring(
+        marked, F.greatest(F.lit(1), end - ORDER + 1), F.least(end, F.lit(ORDER))))
+    return (words.select(F.explode(gram).alias("gram"), "toxic", "ordinary")
             .groupBy("gram").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")))
 
 
@@ -174,19 +187,23 @@ class WordEvidence(dict):
         self[word] = total
         return total
 
-    def features(self, text: str) -> tuple[float, float, float]:
-        """The strongest word, the mean of the three strongest, and the normalised sum; zeros without a word."""
+    def features(self, text: str) -> tuple[float, ...]:
+        """What ``MEASURED`` names; zeros for a text without a word.
+
+        The strongest word, the mean of the three strongest, the normalised sum, how many words are over
+        ``STRONG``, the normalised sum of what they have over it, and the number of words (both as logarithms).
+        """
         found = list(map(self.__getitem__, words_of(text.lower())))
         if not found:
-            return 0.0, 0.0, 0.0
-        top = nlargest(3, found)
-        return top[0], sum(top) / len(top), sum(found) / len(found) ** 0.5
+            return (0.0,) * len(MEASURED)
+        top, over, root = nlargest(3, found), [value - STRONG for value in found if value > STRONG], len(found) ** 0.5
+        return top[0], sum(top) / len(top), sum(found) / root, log1p(len(over)), sum(over) / root, log(len(found))
 
 
 def fit_curve(features: np.ndarray, labels: np.ndarray, steps: int = 50) -> np.ndarray:
     """Weights of a logistic curve with a small ridge, by Newton steps; the last one is the intercept."""
     x = np.column_stack([features, np.ones(len(features))])
-    weights, ridge = np.zeros(x.shape[1]), np.diag([1e-2] * features.shape[1] + [1e-6])
+    weights, ridge = np.zeros(x.shape[1]), np.diag([RIDGE] * features.shape[1] + [1e-6])
     for _ in range(steps):
         p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
         step = np.linalg.solve((x.T * (p * (1 - p))) @ x + ridge, x.T @ (labels - p) - ridge @ weights)
@@ -205,21 +222,22 @@ def learn(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id") -> Callabl
     """
     known = labels.where("toxic in (0, 1)").groupBy(F.col(id_col).alias("id")).agg(F.max("toxic").alias("toxic"))
     labelled = (docs.select(F.col(id_col).alias("id"), "text").where(fold(F.col("id")) > 0).join(known, "id"))
-    counts = checkpointed(gram_counts(labelled.where(fold(F.col("id")) < FOLDS - 1)))
+    counts = checkpointed(gram_counts(word_counts(labelled.where(fold(F.col("id")) < FOLDS - 1))))
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(evidence_slots(counts))
 
     def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known_words = WordEvidence(*shared.value)
         for batch in batches:
-            found = np.array([known_words.features(text or "") for text in batch.column(0).to_pylist()]).reshape(-1, 3)
-            yield pa.RecordBatch.from_arrays([*map(pa.array, found.T.copy()), batch.column(1)], MEASURED)
+            found = np.array([known_words.features(text or "") for text in batch.column(0).to_pylist()])
+            found = found.reshape(-1, len(MEASURED)).astype(float)
+            yield pa.RecordBatch.from_arrays([*map(pa.array, found.T.copy()), batch.column(1)], [*MEASURED, "toxic"])
 
     rest = labelled.where(fold(F.col("id")) == FOLDS - 1).select("text", F.col("toxic").cast("int").alias("toxic"))
-    sample = (run_batches(rest, measure, "top double, top_three double, whole double, toxic int")
+    sample = (run_batches(rest, measure, ", ".join(f"{name} double" for name in MEASURED) + ", toxic int")
               .limit(CALIBRATION_ROWS).toPandas())
     both = sample["toxic"].nunique() == 2
-    weights = fit_curve(sample[MEASURED[:-1]].to_numpy(), sample["toxic"].to_numpy()) if both else None
+    weights = fit_curve(sample[MEASURED].to_numpy(), sample["toxic"].to_numpy()) if both else None
 
     def scorer() -> Callable[[str | None], float]:
         if weights is None:
