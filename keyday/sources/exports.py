@@ -3,7 +3,8 @@
 Files are written by Spark's partitioned writers with dynamic partition overwrite, so a rerun of
 some series replaces exactly their folders and leaves all others alone, and every write commits
 atomically through the output committer (a failed or retried task leaves no partial file).
-Each series is gathered into one task first, so each folder holds exactly one file.
+Each series is gathered into one task first, so each folder holds exactly one file. A series that
+lost its result keeps a file with one blank row, which the readers here leave out.
 """
 
 from __future__ import annotations
@@ -14,10 +15,12 @@ from pyspark.sql.utils import AnalysisException
 
 from keyday.constants import METHODS
 from keyday.operators.calendar import month_abbr
+from keyday.sources.keyed_tables import NOTHING_WRITTEN
 
 REP_COLUMNS = ("Algorithm", "Cluster", "Month", "Day", "Total_Days")
 REP_SCHEMA = "Algorithm string, Cluster int, Month int, Day int, Total_Days long, series string"
 LINES_SCHEMA = "value string, series string"
+REJECTS_SCHEMA = "file_name string, reasons array<string>, series string"
 
 
 def _one_file_per_series(df: DataFrame, order) -> DataFrame:
@@ -36,7 +39,7 @@ def write_representative_days_csv(rep: DataFrame, path: str, methods=METHODS) ->
 def read_representative_days_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read the per-series CSVs back; ``series`` comes from the folder names, as text."""
     df = spark.read.schema(REP_SCHEMA).option("header", True).csv(path)
-    return df.select("series", *REP_COLUMNS)
+    return df.where("Algorithm is not null").select("series", *REP_COLUMNS)
 
 
 def write_lines(lines: DataFrame, path: str) -> None:
@@ -52,7 +55,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
     Each file is read whole and split, so line numbers are exact whatever the file's size.
     """
-    df = spark.read.schema(LINES_SCHEMA).text(path, wholetext=True)
+    df = spark.read.schema(LINES_SCHEMA).text(path, wholetext=True).where(F.trim(F.translate("value", "\n", "")) != "")
     parts = df.select("series", F.posexplode(F.split(F.regexp_replace("value", "\n$", ""), "\n"))
                       .alias("_i", "line"))
     return parts.select("series", (F.col("_i") + 1).cast("int").alias("line_no"), "line")
@@ -82,12 +85,30 @@ def monthly_distribution_lines(wide: DataFrame, methods=METHODS) -> DataFrame:
 
 def read_done(spark: SparkSession, path: str) -> DataFrame | None:
     """Series recorded as complete in a manifest table, or None when there is none yet."""
+    return _read_or_none(spark, "series string", path)
+
+
+def _read_or_none(spark: SparkSession, schema: str, path: str) -> DataFrame | None:
     try:
-        return spark.read.schema("series string").parquet(path)
-    except AnalysisException:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() not in NOTHING_WRITTEN:
+            raise
         return None
 
 
+def write_rejects(rejects: DataFrame, path: str) -> None:
+    """Rejected files by series; a series given without a file name is no longer rejected."""
+    (rejects.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("series").parquet(path))
+
+
+def read_rejects(spark: SparkSession, path: str) -> DataFrame:
+    """The files that are rejected now: series, file_name and reasons."""
+    df = _read_or_none(spark, REJECTS_SCHEMA, path)
+    df = df if df is not None else spark.createDataFrame([], REJECTS_SCHEMA)
+    return df.where("file_name is not null").select("series", "file_name", "reasons")
+
+
 def record_done(series: DataFrame, path: str) -> None:
     """Append completed series to the manifest (small: one row per series)."""
     series.select("series").write.mode("append").parquet(path)

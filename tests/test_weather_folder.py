@@ -179,6 +179,28 @@ def test_folder_job_outputs_restart_and_rerun(spark, lines):
     assert sum(r[5] for r in redone) == 3 * 365
 
 
+def test_a_file_that_breaks_and_is_mended_takes_its_outputs_along(spark, lines):
+    root = tempfile.mkdtemp(prefix="epw-out-")
+    lines = lines.where(F.col("file_name").isin("a+b.epw", "my site.v2.epw")).checkpoint()
+    broken = lines.where((F.col("file_name") != "a+b.epw") | (F.col("line_no") < 5000))
+    rerun = spark.createDataFrame([("a+b",)], "series string")
+
+    def outputs(out):
+        frames = [exports.read_representative_days_csv(spark, out.representative_days),
+                  exports.read_lines(spark, out.monthly_distribution), exports.read_lines(spark, out.continuity_report)]
+        return [sorted(map(tuple, df.collect())) for df in frames]
+
+    first = outputs(file_queries.run_folder_job(spark, lines, root))
+    assert all({r[0] for r in rows} == {"a+b", "my site.v2"} for rows in first)
+    out = file_queries.run_folder_job(spark, broken, root, rerun=rerun)
+    assert outputs(out) == [[r for r in rows if r[0] != "a+b"] for rows in first]
+    assert [r.series for r in exports.read_rejects(spark, out.rejects).collect()] == ["a+b"]
+    # The mended file is analysed without being asked for, as it was not complete.
+    out = file_queries.run_folder_job(spark, lines, root)
+    assert outputs(out) == first
+    assert exports.read_rejects(spark, out.rejects).count() == 0
+
+
 def test_landing_folder_stream_parses_whole_files(spark, folder, lines):
     from keyday.streaming import weather_files as file_streams
 
