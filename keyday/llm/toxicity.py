@@ -170,12 +170,12 @@ class WordEvidence(dict):
 
     def __init__(self, values: np.ndarray, checks: np.ndarray) -> None:
         super().__init__()
-        self.values_at, self.checks_at = values, checks
+        self.values_at, self.checks_at = memoryview(values), memoryview(checks.view(np.uint64))
 
     def _find(self, key: str) -> float | None:
-        hashed = xxhash.xxh64_intdigest(key.encode(), 42)
-        slot = (hashed - (1 << 64) if hashed >> 63 else hashed) % SLOTS
-        return float(self.values_at[slot]) if int(self.checks_at[slot]) & (1 << 64) - 1 == hashed else None
+        hashed = xxhash.xxh64_intdigest(key, 42)
+        slot = hashed % SLOTS
+        return self.values_at[slot] if self.checks_at[slot] == hashed else None
 
     def __missing__(self, word: str) -> float:
         if len(self) >= WORDS_KEPT:
