@@ -1,10 +1,11 @@
 """Personal data in texts, and the words that give it away.
 
 Addresses, network addresses, card numbers and phone numbers are found by pattern. These are the
-protected entities. Corpus co-occurrence then tells how strongly a term reveals one: of the
-``-log2 P(entity)`` bits that name an entity, a term leaves ``-log2 P(entity | term)`` unknown. The
-share it discloses is compared with two thresholds. Terms over the higher one are removed, terms over
-the lower one are generalised. Everything is DataFrame expressions.
+protected entities. Most stand in one document only, so corpus co-occurrence is measured for all that
+an entity shares with others (its units): its value, its mail domain or number prefix, and its kind.
+Of the ``-log2 P(unit)`` bits that name a unit, a term leaves ``-log2 P(unit | term)`` unknown. The
+largest share that it discloses is compared with two thresholds. Terms over the higher one are
+removed, terms over the lower one are generalised. Everything is DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -58,6 +59,26 @@ VALID: dict[str, Callable[[Column], Column]] = {
 }
 
 
+# What an entity has in common with its neighbours: mail domain, network, card issuer, area code.
+SHARED: dict[str, Callable[[Column], Column]] = {
+    "email": lambda value: F.lower(F.substring_index(value, "@", -1)),
+    "ip": lambda value: F.substring_index(value, ".", 2),
+    "card": lambda value: F.left(digits(value), F.lit(6)),
+    "phone": lambda value: F.left(digits(value), F.lit(4)),
+}
+
+
+def units(spans: Column) -> Column:
+    """The different units of protected spans: each value, what it shares with its neighbours, and its kind."""
+
+    def of_kind(no: int, kind: str) -> Column:
+        values = F.transform(F.filter(spans, lambda s: s["no"] == no), lambda s: s["value"])
+        return F.flatten(F.transform(values, lambda value: F.array(
+            F.lit(kind), F.concat(F.lit(f"{kind} in "), SHARED[kind](value)), F.concat(F.lit(f"{kind} "), value))))
+
+    return F.array_distinct(F.concat(*[of_kind(no, kind) for no, kind in enumerate(PATTERNS)]))
+
+
 def placed_matches(text: Column, pattern: str, no: int) -> Column:
     """Leftmost non-overlapping matches as ``SPANS``, placed in code points."""
     parts = F.arrays_zip(F.split(text, pattern, -1).alias("before"),
@@ -92,38 +113,47 @@ def spelled(spans: Column) -> Column:
 def disclosing_terms(found: DataFrame, docs: DataFrame, text_col: str) -> DataFrame:
     """Spans of terms that disclose a protected entity of their document: ``row`` and ``terms``.
 
-    A pair of entity and term counts once per document and needs ``MIN_DOCUMENTS`` of them; rarer
-    pairs say nothing about the corpus. Term frequencies cover all documents.
+    A pair of unit (see ``units``) and term counts once per document and needs ``MIN_DOCUMENTS`` of
+    them; rarer pairs say nothing about the corpus. Term frequencies cover all documents.
     """
     named = found.where("size(spans) > 0")
-    entities = named.select("row", F.explode(F.array_distinct("spans.value")).alias("entity"))
-    common = entities.groupBy("entity").agg(F.count("*").alias("with_entity")).where(F.col("with_entity") >= MIN_DOCUMENTS)
-    entities = checkpointed(entities.join(common, "entity"))
+    unit_rows = named.select("row", F.explode(units(F.col("spans"))).alias("unit"))
+    common = unit_rows.groupBy("unit").agg(F.count("*").alias("with_unit")).where(F.col("with_unit") >= MIN_DOCUMENTS)
+    unit_rows = checkpointed(unit_rows.join(common, "unit"))
+
+    total = float(max(found.count(), 1))
+
+    def frequencies(texts: DataFrame, column: str, name: str) -> DataFrame:
+        split = F.array_distinct(F.split(F.lower(F.col(column)), r"[\x20\x09-\x0D]+"))
+        return texts.select(F.explode(split).alias("term")).groupBy("term").agg(F.count("*").alias(name))
+
+    # No unit is rarer than MIN_DOCUMENTS, so a term over the lower threshold has at least this share
+    # of its documents among those with personal data. All other terms can be left out beforehand.
+    least = (MIN_DOCUMENTS / total) ** (1 - GENERALISE_AT) * (1 - 1e-9)
+    terms = checkpointed(frequencies(named, "text", "named").where(F.col("named") >= MIN_DOCUMENTS)
+                         .join(frequencies(docs, text_col, "with_term"), "term")
+                         .where(F.col("named") >= least * F.col("with_term")).select("term", "with_term"))
 
     parts = F.arrays_zip(F.split("text", f"{WORD}++", -1).alias("gap"),
                          F.regexp_extract_all("text", F.lit(f"{WORD}++"), 0).alias("word"))
-    words = (named.join(entities.select("row").distinct(), "row", "left_semi").dropDuplicates(["row"])
+    words = (named.dropDuplicates(["row"])
              .select("row", "spans", F.posexplode(parts).alias("i", "part")).select("row", "spans", "i", "part.*"))
     upto = F.sum(F.length("gap") + F.coalesce(F.length("word"), F.lit(0))).over(Window.partitionBy("row").orderBy("i"))
     words = (words.withColumn("stop", upto.cast("int")).where("word is not null")
              .withColumn("start", F.col("stop") - F.length("word"))
              .where(~F.exists("spans", lambda s: (s["start"] < F.col("stop")) & (s["stop"] > F.col("start"))))
              .select("row", F.lower("word").alias("term"), "start", "stop"))
-    words = checkpointed(words)
+    words = checkpointed(words.join(terms, "term"))
 
-    pairs = (words.select("row", "term").distinct().join(entities, "row").groupBy("entity", "term")
-             .agg(F.count("*").alias("together"), F.first("with_entity").alias("with_entity"))
+    pairs = (words.select("row", "term", "with_term").distinct().join(unit_rows, "row").groupBy("unit", "term")
+             .agg(F.count("*").alias("together"), F.first("with_unit").alias("with_unit"), F.first("with_term").alias("with_term"))
              .where(F.col("together") >= MIN_DOCUMENTS))
-    pairs = checkpointed(pairs)
-    split = F.array_distinct(F.split(F.lower(F.col(text_col)), r"[\x20\x09-\x0D]+"))
-    with_term = docs.select(F.explode(split).alias("term")).groupBy("term").agg(F.count("*").alias("with_term"))
-    total = F.lit(float(found.count()))
-    known = F.log2(total / F.col("with_entity"))
+    known = F.log2(total / F.col("with_unit"))
     left = F.log2(F.col("with_term") / F.least("together", "with_term"))
-    shares = (pairs.join(with_term, "term").withColumn("share", F.when(known > 0, (known - left) / known).otherwise(0.0))
-              .where(F.col("share") >= GENERALISE_AT).select("entity", "term", "share"))
+    shares = checkpointed(pairs.withColumn("share", F.when(known > 0, (known - left) / known).otherwise(0.0))
+                          .where(F.col("share") >= GENERALISE_AT).select("unit", "term", "share"))
     no = F.when(F.col("share") >= REMOVE_AT, KINDS.index("remove")).otherwise(KINDS.index("generalise"))
-    return (words.join(entities, "row").join(shares, ["entity", "term"]).groupBy("row", "start", "stop")
+    return (words.join(unit_rows, "row").join(shares, ["unit", "term"]).groupBy("row", "start", "stop")
             .agg(F.max("share").alias("share"))
             .groupBy("row").agg(F.collect_list(F.struct("start", no.alias("no"), "stop", F.lit("").alias("value"))
                                                .cast(SPANS[6:-1])).alias("terms")))
