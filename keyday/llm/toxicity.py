@@ -31,7 +31,6 @@ from keyday.sources.tables import read_table
 
 ORDER = 6
 DISCOUNT = 0.75
-SLOTS = 1 << 21
 FOLDS = 5
 CALIBRATION_ROWS = 20_000
 WORDS_KEPT = 100_000
@@ -150,32 +149,41 @@ def evidence(counts: DataFrame) -> DataFrame:
     return seen.unionByName(unseen)
 
 
-def evidence_slots(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The evidence in ``SLOTS`` hashed slots, and a check value per slot; bounded for any corpus.
+def evidence_table(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """All evidence as values and hashed keys; it grows with the number of different grams.
 
-    Of keys that share a slot, the one with the most occurrences keeps it.
+    A key stands at its hash modulo the largest power of two that is no longer than the table, or in
+    the next free place after it. A zero marks a free place.
     """
-    key = F.xxhash64("key")
-    slots = (evidence(counts).groupBy(F.pmod(key, F.lit(SLOTS)).cast("int").alias("slot"))
-             .agg(F.max(F.struct("n", key.alias("key"), "value")).alias("kept")).select("slot", "kept.key", "kept.value"))
-    values, checks = np.zeros(SLOTS, np.float32), np.zeros(SLOTS, np.int64)
-    for batch in slots.toArrow().to_batches():
-        at = batch.column(0).to_numpy()
-        checks[at], values[at] = batch.column(1).to_numpy(), batch.column(2).to_numpy()
-    return values, checks
+    found = evidence(counts).select(F.xxhash64("key").alias("key"), F.col("value").cast("float").alias("value")).toArrow()
+    keys, values = found["key"].to_numpy().view(np.uint64), found["value"].to_numpy()
+    size = 1 << (2 * len(keys)).bit_length()
+    home = (keys & np.uint64(size - 1)).astype(np.int64)
+    order, steps = np.lexsort((keys, home)), np.arange(len(keys))
+    at = np.maximum.accumulate(home[order] - steps) + steps
+    # Places past the end take what the last ones push on, and one stays free to end every search.
+    length = max(size, int(at[-1]) + 1 if len(at) else 0) + 1
+    table, hashed = np.zeros(length, np.float32), np.zeros(length, np.uint64)
+    table[at], hashed[at] = values[order], keys[order]
+    return table, hashed
 
 
 class WordEvidence(dict):
     """Evidence of words, kept for words seen before."""
 
-    def __init__(self, values: np.ndarray, checks: np.ndarray) -> None:
+    def __init__(self, values: np.ndarray, keys: np.ndarray) -> None:
         super().__init__()
-        self.values_at, self.checks_at = memoryview(values), memoryview(checks.view(np.uint64))
+        self.values_at, self.keys_at = memoryview(values), memoryview(keys)
+        self.mask = (1 << (len(keys) - 1).bit_length() - 1) - 1
 
     def _find(self, key: str) -> float | None:
         hashed = xxhash.xxh64_intdigest(key, 42)
-        slot = hashed % SLOTS
-        return self.values_at[slot] if self.checks_at[slot] == hashed else None
+        at = hashed & self.mask
+        while (key_there := self.keys_at[at]) != hashed:
+            if not key_there:
+                return None
+            at += 1
+        return self.values_at[at]
 
     def __missing__(self, word: str) -> float:
         if len(self) >= WORDS_KEPT:
@@ -224,7 +232,7 @@ def learn(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id") -> Callabl
     labelled = (docs.select(F.col(id_col).alias("id"), "text").where(fold(F.col("id")) > 0).join(known, "id"))
     counts = checkpointed(gram_counts(word_counts(labelled.where(fold(F.col("id")) < FOLDS - 1))))
     spark = docs.sparkSession
-    shared = spark.sparkContext.broadcast(evidence_slots(counts))
+    shared = spark.sparkContext.broadcast(evidence_table(counts))
 
     def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known_words = WordEvidence(*shared.value)
