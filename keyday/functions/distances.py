@@ -32,10 +32,11 @@ def pairwise_distances(x: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(d2, 0.0))
 
 
-def cluster_sums(dist: np.ndarray, labels: np.ndarray, n_clusters: int) -> tuple[np.ndarray, np.ndarray]:
+def cluster_sums(dist: np.ndarray, labels: np.ndarray, n_clusters: int,
+                 weights: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Return (sums, sizes): sums[i, c] is the summed distance from row i to the members of c."""
     onehot = np.zeros((len(labels), n_clusters))
-    onehot[np.arange(len(labels)), labels] = 1.0
+    onehot[np.arange(len(labels)), labels] = 1.0 if weights is None else weights
     return dist @ onehot, onehot.sum(axis=0)
 
 
@@ -61,11 +62,12 @@ def silhouette_parts(sums: np.ndarray, sizes: np.ndarray, labels: np.ndarray):
     return a, b, s, nearest
 
 
-def silhouette_score(x: np.ndarray, labels: np.ndarray, dist: np.ndarray | None = None) -> float:
-    """Mean Euclidean silhouette of a labelling with 2 or more clusters."""
+def silhouette_score(x: np.ndarray, labels: np.ndarray, dist: np.ndarray | None = None,
+                     weights: np.ndarray | None = None) -> float:
+    """Mean Euclidean silhouette of a labelling with 2 or more clusters; a row may stand for several points."""
     labels = np.asarray(labels, dtype=np.int64)
     if dist is None:
         dist = pairwise_distances(x)
-    sums, sizes = cluster_sums(dist, labels, int(labels.max()) + 1)
+    sums, sizes = cluster_sums(dist, labels, int(labels.max()) + 1, weights)
     _, _, s, _ = silhouette_parts(sums, sizes, labels)
-    return float(s.mean())
+    return float(np.average(s, weights=weights))

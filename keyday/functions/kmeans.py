@@ -83,3 +83,26 @@ def kmeans(x: np.ndarray, k: int, n_init: int = 10, seed: int = 42, max_iter: in
         if inertia < best_inertia:
             best_labels, best_inertia = labels, inertia
     return best_labels
+
+
+def weighted_kmeans(x: np.ndarray, weights: np.ndarray, k: int, n_init: int = 10, seed: int = 42, max_iter: int = 300) -> np.ndarray:
+    """Centres of the best of ``n_init`` starts over points that stand for ``weights`` points each."""
+    rng, best, lowest = np.random.default_rng(seed), x[:k], np.inf
+    for _ in range(n_init):
+        centres = x[rng.choice(len(x), 1, p=weights / weights.sum())]
+        while len(centres) < k:
+            gap = weights * _sq_dist(x, centres).min(axis=1)
+            centres = np.vstack([centres, x[rng.choice(len(x), p=gap / gap.sum())]])
+        labels = None
+        for _ in range(max_iter):
+            gaps = _sq_dist(x, centres)
+            previous, labels = labels, gaps.argmin(axis=1)
+            if previous is not None and np.array_equal(previous, labels):
+                break
+            share = np.eye(k)[labels] * weights[:, None]
+            size = share.sum(axis=0)[:, None]
+            centres = np.where(size > 0, share.T @ x / np.maximum(size, 1e-300), centres)
+        inertia = float((weights * gaps.min(axis=1)).sum())
+        if inertia < lowest:
+            best, lowest = centres, inertia
+    return best

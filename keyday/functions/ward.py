@@ -10,13 +10,14 @@ from __future__ import annotations
 import numpy as np
 
 
-def ward_cuts(x: np.ndarray, ks) -> dict[int, np.ndarray]:
+def ward_cuts(x: np.ndarray, ks, sizes: np.ndarray | None = None) -> dict[int, np.ndarray]:
     """Labels (a representative member index per cluster) of the Ward cut at every k in ``ks``.
 
     Uses the nearest-neighbour chain: Ward linkage is reducible, so merging reciprocal nearest
     neighbours as the chain finds them gives the same hierarchy as always merging the globally
     cheapest pair (no ties assumed), in O(n^2) time. The merges are then replayed in order of
-    cost to cut the tree at each k, so the cuts are nested. Memory is one n x n cost matrix.
+    cost to cut the tree at each k, so the cuts are nested. Memory is one n x n cost matrix. With
+    ``sizes``, each row stands for so many points at its place.
     """
     x = np.asarray(x, dtype=np.float64)
     n = x.shape[0]
@@ -25,8 +26,11 @@ def ward_cuts(x: np.ndarray, ks) -> dict[int, np.ndarray]:
         return {}
     sq = np.einsum("ij,ij->i", x, x)
     cost = np.maximum(sq[:, None] + sq[None, :] - 2.0 * (x @ x.T), 0.0)
+    size = np.ones(n) if sizes is None else np.asarray(sizes, dtype=np.float64)
+    if sizes is not None:
+        size = size.copy()
+        cost *= 2.0 * size[:, None] * size[None, :] / (size[:, None] + size[None, :])
     np.fill_diagonal(cost, np.inf)
-    size = np.ones(n)
     alive = np.ones(n, dtype=bool)
     merges = []
     chain: list[int] = []

@@ -9,11 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyday.operators import clustering, continuity, distances, profiles, reduction, representatives
+from keyday.constants import METHODS
+from keyday.operators import clustering, continuity, distances, gaps, profiles, reduction, representatives
 from keyday.operators.calendar import day_of_month_of_day, month_of_day
-from keyday.plans.feed import KEYS, FeedAnalysis
-from keyday.sources import sensor_feed
-from keyday.sources.tables import read_table
+from keyday.plans import slices
+from keyday.plans.feed import KEYS, FeedAnalysis, SeriesAnalysis
+from keyday.sources import keyed_tables, sensor_feed
+from keyday.sources.tables import checkpoint_root, job_folder, read_table
 
 
 def _feed(spark, data_dir, **kw) -> FeedAnalysis:
@@ -60,6 +62,11 @@ def instantaneous_measure_shift(spark: SparkSession, data_dir: str) -> DataFrame
                                            read_table(spark, data_dir, "weather_measures"))
 
 
+def gap_filled_sensor_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly readings of every sensor-year that is whole or lacks only short runs of hours, which are filled."""
+    return gaps.fill_gaps(read_table(spark, data_dir, "hourly_obs"))
+
+
 # ---- calendar and profiles ---------------------------------------------------------------------
 
 def hourly_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -386,48 +393,58 @@ def representation_error(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- the stored sensor-year job ----------------------------------------------------------------
 
-def store_sensor_year_days(spark: SparkSession, raw: DataFrame, output_root: str, methods=None,
-                           rerun: DataFrame | None = None) -> str:
+def store_sensor_year_days(spark: SparkSession, raw: DataFrame, output_root: str, methods=METHODS,
+                           rerun: DataFrame | None = None, series_per_slice: int = slices.SERIES_PER_SLICE,
+                           longest_gap: int = 0) -> str:
     """Analyse the valid sensor-years of ``raw`` and store their representative days.
 
     The results table (``{output_root}/representative_days``) is keyed by series, method and
-    cluster and partitioned by year and sensor bucket. Series already stored are skipped, so a
-    restart after a stop goes on with the rest; series listed in ``rerun`` (sensor_id, obs_year)
-    are recomputed and all their earlier rows replaced. Rejected series go to
-    ``{output_root}/rejects`` with their reasons, and the others continue.
+    cluster and partitioned by year and sensor bucket. The series are analysed and stored in slices.
+    Series already stored are skipped, so a restart after a stop fits only the slices that are
+    missing; series listed in ``rerun`` (sensor_id, obs_year) are recomputed and all their earlier
+    rows replaced. Rejected series go to ``{output_root}/rejects`` with their reasons and lose
+    earlier results, and the others continue. With ``longest_gap``, runs of so many missing hours are
+    filled first (see ``operators.gaps``), and only the years that cannot be repaired are rejected.
     """
-    from keyday.sources import keyed_tables
-    from keyday.sources.tables import checkpoint_root
-
     table, rejects_path = f"{output_root}/representative_days", f"{output_root}/rejects"
+    partitions = ["obs_year", "bucket"]
     stored = keyed_tables.read_or_none(spark, table)
     done = None
     if stored is not None:
         done = stored.select(*KEYS).distinct()
         if rerun is not None:
             done = done.join(rerun.select(*KEYS), KEYS, "left_anti")
+        checkpoint_root(spark)
+        done = done.checkpoint()
     bucket = keyed_tables.sensor_bucket(F.col("sensor_id"))
     hours = sensor_feed.hours_by_series(raw)
     if done is not None:
         hours = hours.join(done, KEYS, "left_anti")
     checkpoint_root(spark)
-    status = sensor_feed.series_status(hours).withColumn("bucket", bucket).checkpoint()
-    keyed_tables.upsert(spark, status.where(F.size("reasons") > 0).select(*KEYS, "bucket", "n_hours", "reasons"),
-                        rejects_path, KEYS, ["obs_year", "bucket"], replace_keys=status.select(*KEYS, "bucket"))
-    analysis = FeedAnalysis(raw, methods=methods or ("kMeans", "GMM", "HAC"), reuse="checkpoint", skip=done)
-    labels = analysis.labels()
-    rep = analysis.representative_days(labels).select(
-        *KEYS, "Algorithm", "Cluster", "Month", "Day", "Total_Days").withColumn("bucket", bucket)
-    keyed_tables.upsert(spark, rep, table, KEYS, ["obs_year", "bucket"],
-                        replace_keys=status.select(*KEYS, "bucket"))
+    status = sensor_feed.series_status(hours).withColumn("bucket", bucket)
+    if longest_gap:
+        status = status.drop("reasons").join(gaps.gap_status(raw, longest_gap), KEYS)
+        calendar = gaps.filled_calendar(raw, longest_gap)
+        calendar = calendar.join(done, KEYS, "left_anti") if done is not None else calendar
+    else:
+        calendar = sensor_feed.hourly_calendar(raw, skip=done)
+    status = status.checkpoint()
+    rejected = status.where(F.size("reasons") > 0).select(*KEYS, "bucket", "n_hours", "reasons")
+    keyed_tables.upsert(spark, rejected, rejects_path, KEYS, partitions, replace_keys=status.select(*KEYS, "bucket"))
+    if stored is not None:
+        keyed_tables.upsert(spark, stored.limit(0), table, KEYS, partitions, replace_keys=rejected)
+    for readings in slices.slices_of(calendar, KEYS, series_per_slice):
+        analysis = SeriesAnalysis(readings, KEYS, methods, reuse="checkpoint")
+        rep = analysis.representative_days(analysis.labels()).select(
+            *KEYS, "Algorithm", "Cluster", "Month", "Day", "Total_Days").withColumn("bucket", bucket)
+        keyed_tables.upsert(spark, rep, table, KEYS, partitions,
+                            replace_keys=readings.select(*KEYS).distinct().withColumn("bucket", bucket))
+        analysis.z.unpersist()
     return table
 
 
 def sensor_year_representative_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full job on the raw feed: clean, validate, cluster three ways, store representative days."""
-    from keyday.sources import keyed_tables
-    from keyday.sources.tables import job_folder
-
     table = store_sensor_year_days(spark, read_table(spark, data_dir, "hourly_obs"),
                                    job_folder(spark, "sensor_year_days"))
     schema = "sensor_id bigint, obs_year int, Algorithm string, Cluster int, Month int, Day int, Total_Days bigint"

@@ -105,12 +105,12 @@ def dedup(raw: DataFrame) -> DataFrame:
     return deliveries_by_hour(raw).where(~F.col("conflicting")).select(*DEDUP_COLUMNS, "n_deliveries")
 
 
-def _is_leap(year: Column) -> Column:
+def is_leap(year: Column) -> Column:
     return ((year % 4 == 0) & (year % 100 != 0)) | (year % 400 == 0)
 
 
 def expected_hours(year: Column) -> Column:
-    return F.when(_is_leap(year), F.lit(8784)).otherwise(F.lit(8760)).cast("long")
+    return F.when(is_leap(year), F.lit(8784)).otherwise(F.lit(8760)).cast("long")
 
 
 def _any_null_measure() -> Column:
@@ -120,7 +120,7 @@ def _any_null_measure() -> Column:
     return cond
 
 
-def _on_the_hour() -> Column:
+def on_the_hour() -> Column:
     return F.col("obs_time") == F.date_trunc("hour", F.col("obs_time"))
 
 
@@ -133,7 +133,7 @@ def series_status(hours: DataFrame) -> DataFrame:
     """
     agg = hours.groupBy(*SERIES_KEYS).agg(
         F.count(F.lit(1)).alias("n_hours"),
-        F.count_if(_on_the_hour()).alias("_n_slots"),
+        F.count_if(on_the_hour()).alias("_n_slots"),
         F.count_if(F.col("conflicting")).alias("_n_conflicting"),
         F.count_if(~F.col("conflicting") & _any_null_measure()).alias("_n_null"),
         F.sum("n_deliveries").alias("n_rows"),
@@ -142,7 +142,7 @@ def series_status(hours: DataFrame) -> DataFrame:
     year = F.col("obs_year")
     reasons = F.array_compact(F.array(
         F.when(F.col("_n_conflicting") > 0, F.lit("conflicting_hour")),
-        F.when(_is_leap(year), F.lit("leap_year")),
+        F.when(is_leap(year), F.lit("leap_year")),
         F.when(F.col("_n_slots") < expected_hours(year), F.lit("missing_hours")),
         F.when(F.col("_n_null") > 0, F.lit("null_measure")),
     ))
@@ -172,14 +172,14 @@ def valid_readings(raw: DataFrame, skip: DataFrame | None = None) -> DataFrame:
     w = Window.partitionBy(*SERIES_KEYS)
     flagged = hours.select(
         "*",
-        F.count_if(_on_the_hour()).over(w).alias("_n_hours"),
+        F.count_if(on_the_hour()).over(w).alias("_n_hours"),
         F.max(F.col("conflicting").cast("int")).over(w).alias("_any_conflict"),
         F.max((~F.col("conflicting") & _any_null_measure()).cast("int")).over(w).alias("_any_null"),
     )
     year = F.col("obs_year")
-    valid = ((F.col("_n_hours") >= expected_hours(year)) & ~_is_leap(year)
+    valid = ((F.col("_n_hours") >= expected_hours(year)) & ~is_leap(year)
              & (F.col("_any_conflict") == 0) & (F.col("_any_null") == 0))
-    keep = valid & ~F.col("conflicting") & _on_the_hour()
+    keep = valid & ~F.col("conflicting") & on_the_hour()
     return flagged.where(keep).drop("_n_hours", "_any_conflict", "_any_null")
 
 
