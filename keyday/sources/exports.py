@@ -85,10 +85,11 @@ def monthly_distribution_lines(wide: DataFrame, methods=METHODS) -> DataFrame:
 
 def read_done(spark: SparkSession, path: str) -> DataFrame | None:
     """Series recorded as complete in a manifest table, or None when there is none yet."""
-    return _read_or_none(spark, "series string", path)
+    return read_or_none(spark, "series string", path)
 
 
-def _read_or_none(spark: SparkSession, schema: str, path: str) -> DataFrame | None:
+def read_or_none(spark: SparkSession, schema: str, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None when nothing was written yet."""
     try:
         return spark.read.schema(schema).parquet(path)
     except AnalysisException as error:
@@ -104,7 +105,7 @@ def write_rejects(rejects: DataFrame, path: str) -> None:
 
 def read_rejects(spark: SparkSession, path: str) -> DataFrame:
     """The files that are rejected now: series, file_name and reasons."""
-    df = _read_or_none(spark, REJECTS_SCHEMA, path)
+    df = read_or_none(spark, REJECTS_SCHEMA, path)
     df = df if df is not None else spark.createDataFrame([], REJECTS_SCHEMA)
     return df.where("file_name is not null").select("series", "file_name", "reasons")
 
