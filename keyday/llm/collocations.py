@@ -5,14 +5,14 @@ cycle. Words are counted from the start; a longer phrase joins in as soon as the
 extends by a word have reached the threshold, and counts until it has seen every shard once. So short
 and long phrases are counted in the same scans, and no phrase is counted that cannot be frequent.
 
-A scan needs to know which phrases have reached the threshold. That is a bitmap of fixed size over
-their hashes. A false positive only makes it count a phrase needlessly: counts are kept by shard, so
-they stay exact.
+The scans count phrases by 64-bit keys, and learn from bitmaps of fixed size which keys have reached the
+threshold. Equal keys or bits can only raise a count. So the scans find every frequent phrase, and a last
+scan counts those found by their words.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -24,7 +24,7 @@ from pyspark.core.broadcast import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from keyday.llm.common import run_batches, with_text_bytes
+from keyday.llm.common import run_batches, text_bytes, with_text_bytes
 from keyday.sources.tables import job_folder, read_table
 
 UPPER, LOWER = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz"
@@ -36,15 +36,18 @@ FILTER_BITS = 1 << 26
 BITS_A_ROW = 1 << 15  # of Spark's bitmap functions
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
+BLOCK_BYTES = 2 << 20
 BLOCKS = "shard int, lang string, n_words long, words array<binary>, ids binary"
-COUNTS = "lang string, phrase string, length int, slot int, new long"
+LENGTH_BITS = 7  # of a key; the others are a hash of language and words
 
 
-class Reached(NamedTuple):
-    """Bitmaps over phrase hashes: those that ever reached the threshold, and those of the last cycle."""
+class Phrases(NamedTuple):
+    """Different phrases of one length in a block."""
 
-    ever: np.ndarray
-    lately: np.ndarray
+    spelled: np.ndarray  # a row of word numbers each
+    keys: np.ndarray
+    counts: np.ndarray
+    parts: tuple[np.ndarray, ...]  # keys of the two phrases that each one extends
 
 
 def word_ids(texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
@@ -57,6 +60,13 @@ def word_ids(texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
     return words.cast(pa.binary()), np.where(ids == end, -1, ids).astype(np.int32)
 
 
+def text_runs(texts: list[bytes]) -> Iterator[list[bytes]]:
+    """The texts in runs of at most ``BLOCK_BYTES``, or of one text."""
+    sizes = np.cumsum([len(text) for text in texts]) // BLOCK_BYTES
+    for at in np.split(np.arange(len(texts)), np.flatnonzero(np.diff(sizes)) + 1):
+        yield texts[at[0]:at[-1] + 1]
+
+
 def shard_blocks(docs: DataFrame, shards: int) -> DataFrame:
     """The texts as blocks of one language each, with the words written once and dealt to shards in turn."""
 
@@ -64,126 +74,132 @@ def shard_blocks(docs: DataFrame, shards: int) -> DataFrame:
         turn = TaskContext.get().partitionId()
         for batch in batches:
             for lang in batch.column(0).unique():
-                texts = batch.column(1).filter(pc.equal(batch.column(0), lang)).to_pylist()
-                words, ids = word_ids([text or b"" for text in texts])
-                yield pa.RecordBatch.from_pylist([{
-                    "shard": turn % shards, "lang": lang.as_py(), "n_words": int((ids >= 0).sum()),
-                    "words": words.to_pylist(), "ids": ids.tobytes()}], pa.schema([
-                        ("shard", pa.int32()), ("lang", pa.string()), ("n_words", pa.int64()),
-                        ("words", pa.list_(pa.binary())), ("ids", pa.binary())]))
-                turn += 1
+                for texts in text_runs(text_bytes(batch.column(1).filter(pc.equal(batch.column(0), lang)))):
+                    words, ids = word_ids(texts)
+                    yield pa.RecordBatch.from_arrays([
+                        pa.array([turn % shards], pa.int32()), pa.array([lang.as_py()]), pa.array([int((ids >= 0).sum())]),
+                        pa.ListArray.from_arrays([0, len(words)], words), pa.array([ids.tobytes()])],
+                        ["shard", "lang", "n_words", "words", "ids"])
+                    turn += 1
 
     lang = F.coalesce(F.col("lang").cast("string"), F.lit(UNKNOWN_LANGUAGE)).alias("lang")
     return run_batches(with_text_bytes(docs, lang), work, BLOCKS)
 
 
-def slots(hashes: np.ndarray) -> np.ndarray:
-    """The bit of every hash in the bitmaps."""
-    return ((hashes ^ (hashes >> np.uint64(32))) & np.uint64(FILTER_BITS - 1)).astype(np.int64)
-
+def marked(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Whether the bit of each key is set."""
+    at = (keys ^ (keys >> np.uint64(32))) & np.uint64(FILTER_BITS - 1)
+    return (bitmap[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 == 1
 
-def marked(bitmap: np.ndarray, at: np.ndarray) -> np.ndarray:
-    return (bitmap[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1
 
+def phrases_of(words: pa.Array, ids: np.ndarray, lang: str, reached: np.ndarray, longest: int) -> Iterator[Phrases]:
+    """The words of a block, then for each length the phrases of which both parts are marked in ``reached``.
 
-def phrase_counts(words: pa.Array, ids: np.ndarray, lang: str, reached: Reached, with_words: bool,
-                  longest: int) -> Iterator[tuple[int, pa.Array, np.ndarray, np.ndarray]]:
-    """Length, phrases, bitmap slots and counts of what has to be counted in one block.
-
-    A phrase has to be counted if both phrases that it extends have reached the threshold, one of them
-    within the last cycle. Phrases are told apart by their two parts, so equal hashes do no harm.
+    Phrases are told apart by their parts, so equal keys do no harm here.
     """
-    seed = xxhash.xxh32_intdigest(lang)
+    seed, length_bits = xxhash.xxh32_intdigest(lang), np.uint64(LENGTH_BITS)
     word_hash = np.array([xxhash.xxh64_intdigest(word, seed) for word in words.to_pylist()], np.uint64)
-    hashes, spelled, starts = word_hash, np.arange(len(words))[:, None], ids.astype(np.int64)
-    if with_words:
-        counts = np.bincount(ids[ids >= 0], minlength=len(words))
-        used = np.flatnonzero(counts)
-        yield 1, words.take(pa.array(used)), slots(hashes[used]), counts[used]
+    keys, starts = word_hash & ~length_bits | np.uint64(1), ids.astype(np.int64)
+    spelled = np.arange(len(words))[:, None]
+    yield Phrases(spelled, keys, np.bincount(ids[ids >= 0], minlength=len(words)), (keys, keys))
     for length in range(2, longest + 1):
-        slot = slots(hashes)
-        ever, lately = marked(reached.ever, slot), marked(reached.lately, slot)
-        can_start = (starts >= 0) & ever[starts]
+        can_start = (starts >= 0) & marked(reached, keys)[starts]
         at = np.flatnonzero(can_start[:-1] & can_start[1:])
         if not len(at):
             return
-        found = pa.array(starts[at] * len(hashes) + starts[at + 1]).dictionary_encode()
+        found = pa.array(starts[at] * len(keys) + starts[at + 1]).dictionary_encode()
         local, pairs = found.indices.to_numpy(), found.dictionary.to_numpy()
-        left, right = pairs // len(hashes), pairs % len(hashes)
+        left, right = pairs // len(keys), pairs % len(keys)
         starts = np.full(len(ids), -1, np.int64)
         starts[at] = local
         spelled = np.column_stack([spelled[left], spelled[right, -1]])
-        hashes = (hashes[left] ^ (hashes[left] >> np.uint64(29))) * MIX + word_hash[spelled[:, -1]]
-        count = np.flatnonzero(lately[left] | lately[right])
-        if len(count):
-            parts = [words.take(pa.array(column)) for column in spelled[count].T]
-            yield (length, pc.binary_join_element_wise(*parts, b" "), slots(hashes[count]),
-                   np.bincount(local, minlength=len(pairs))[count])
+        parts = keys[left], keys[right]
+        mixed = (parts[0] ^ (parts[0] >> np.uint64(29))) * MIX + word_hash[spelled[:, -1]]
+        keys = mixed & ~length_bits | np.uint64(length)
+        yield Phrases(spelled, keys, np.bincount(local, minlength=len(pairs)), parts)
 
 
-def scan(blocks: DataFrame, reached: Broadcast[Reached], with_words: bool, longest: int) -> DataFrame:
-    """Counts of one shard's phrases, summed within each block."""
+def scan(blocks: DataFrame, reached: Broadcast, longest: int, work_on: Callable[[Phrases, pa.Array], list], schema: str) -> DataFrame:
+    """Columns that ``work_on`` makes of every block's phrases and words, after the block's language."""
 
     def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in range(batch.num_rows):
-                lang, words, ids = (column[row] for column in batch.columns)
+            for lang, words, ids in zip(*batch.columns):
                 ids = np.frombuffer(ids.as_buffer(), np.int32)
-                for length, phrases, slot, counts in phrase_counts(words.values, ids, lang.as_py(), reached.value,
-                                                                   with_words, longest):
-                    yield pa.RecordBatch.from_arrays([
-                        pa.repeat(lang, len(phrases)), phrases.cast(pa.string()),
-                        pa.repeat(pa.scalar(length, pa.int32()), len(phrases)), pa.array(slot.astype(np.int32)),
-                        pa.array(counts.astype(np.int64))], ["lang", "phrase", "length", "slot", "new"])
+                for phrases in phrases_of(words.values, ids, lang.as_py(), reached.value[0], longest):
+                    columns = work_on(phrases, words.values)
+                    yield pa.RecordBatch.from_arrays([pa.repeat(lang, len(columns[0])), *columns], names)
+
+    names = [field.split()[0] for field in schema.split(", ")]
+    return run_batches(blocks.select("lang", "words", "ids"), work, schema)
+
 
-    return run_batches(blocks.select("lang", "words", "ids"), work, COUNTS)
+def counts_by_key(blocks: DataFrame, reached: Broadcast, with_words: bool, longest: int) -> DataFrame:
+    """``key`` and ``total`` of the phrases to count in one shard: a part of theirs has reached the threshold lately."""
 
+    def active(phrases: Phrases, _: pa.Array) -> list:
+        if phrases.spelled.shape[1] == 1:
+            on = phrases.counts > 0 if with_words else np.zeros(len(phrases.keys), bool)
+        else:
+            on = marked(reached.value[1], phrases.parts[0]) | marked(reached.value[1], phrases.parts[1])
+        return [pa.array(phrases.keys[on].view(np.int64)), pa.array(phrases.counts[on])]
 
-def bitmap(phrases: DataFrame) -> np.ndarray:
-    """The slots of ``phrases`` as a bitmap of ``FILTER_BITS`` bits; never more than 8 MB reach the driver."""
+    return scan(blocks, reached, longest, active, "lang string, key long, total long").drop("lang")
+
+
+def bitmap(keys: DataFrame) -> np.ndarray:
+    """A bit for every key in a bitmap of ``FILTER_BITS`` bits; never more than 8 MB reach the driver."""
     out = np.zeros((FILTER_BITS // BITS_A_ROW, BITS_A_ROW // 8), np.uint8)
-    rows = phrases.groupBy(F.floor(F.col("slot") / BITS_A_ROW).cast("int").alias("row")).agg(
-        F.bitmap_construct_agg((F.col("slot") % BITS_A_ROW).cast("long")).alias("bits"))
+    bit = F.col("key").bitwiseXOR(F.shiftrightunsigned("key", 32)).bitwiseAND(FILTER_BITS - 1)
+    rows = keys.select(bit.alias("bit")).groupBy(F.shiftright("bit", BITS_A_ROW.bit_length() - 1).alias("row")).agg(
+        F.bitmap_construct_agg(F.col("bit").bitwiseAND(BITS_A_ROW - 1)).alias("bits"))
     for row in rows.collect():
         out[row.row] = np.frombuffer(row.bits, np.uint8)
     return out.reshape(-1)
 
 
-def frequent_phrases(blocks: DataFrame, folder: str, shards: int, min_count: int = 30, longest: int = 4) -> DataFrame:
-    """Every phrase of 1 to ``longest`` words found ``min_count`` times or more: lang, phrase, length, total.
-
-    The counts after every scan are written to a new sub-folder of ``folder``.
+def frequent_keys(blocks: DataFrame, folder: str, shards: int, min_count: int, longest: int) -> DataFrame:
+    """Keys of all phrases found ``min_count`` times or more, by cyclic scans.
 
-    ``visits`` has a bit for each shard that a phrase was counted in, so no shard counts twice. A
-    phrase of n words has seen all shards after n cycles at the latest; what is rarer then goes.
+    A phrase counts in the ``shards`` scans after the later of its parts reached the threshold, in the
+    scan ``since``. One of n words has seen all shards after n cycles at the latest; what is rarer then
+    goes. The counts after every scan are written to a new sub-folder of ``folder``.
     """
-    nothing = np.zeros(FILTER_BITS // 8, np.uint8)
-    reached, state = Reached(nothing, nothing), None
+    spark, nothing = blocks.sparkSession, np.zeros(FILTER_BITS // 8, np.uint8)
+    reached, state = (nothing, nothing), spark.createDataFrame([], "key long, total long, since int")
+    length = F.col("key").bitwiseAND(LENGTH_BITS)
     for step in range(longest * shards):
-        visit = 1 << step % shards
-        shared = blocks.sparkSession.sparkContext.broadcast(reached)
-        found = scan(blocks.where(F.col("shard") == step % shards), shared, step < shards, longest).select(
-            "lang", "phrase", "length", "slot", "new", F.lit(0).cast("long").alias("total"), F.lit(0).alias("visits"),
-            F.lit(None).cast("int").alias("since"))
-        rows = found if state is None else found.unionByName(state.withColumn("new", F.lit(0).cast("long")))
-        merged = rows.groupBy("lang", "phrase").agg(
-            F.max("length").alias("length"), F.max("slot").alias("slot"), F.sum("new").alias("new"),
-            F.sum("total").alias("total"), F.max("visits").alias("visits"), F.min("since").alias("since"))
-        is_new = (F.col("new") > 0) & (F.col("visits").bitwiseAND(visit) == 0)
-        counted = merged.select(
-            "lang", "phrase", "length", "slot", "since",
-            (F.col("total") + F.when(is_new, F.col("new")).otherwise(0)).alias("total"),
-            F.when(is_new, F.col("visits").bitwiseOR(visit)).otherwise(F.col("visits")).alias("visits"))
-        (counted.where((F.col("total") >= min_count) | (F.col("length") * shards > step + 1))
+        shared = spark.sparkContext.broadcast(reached)
+        found = counts_by_key(blocks.where(F.col("shard") == step % shards), shared, step < shards, longest)
+        (found.withColumn("since", F.lit(None).cast("int")).unionByName(state)
+         .groupBy("key").agg(F.sum("total").alias("total"), F.min("since").alias("since"))
+         .where((F.col("total") >= min_count) | (length * shards > step + 1))
          .withColumn("since", F.coalesce("since", F.when(F.col("total") >= min_count, F.lit(step))))
          .write.parquet(f"{folder}/counts-{step}"))
-        state = blocks.sparkSession.read.parquet(f"{folder}/counts-{step}")
         shared.unpersist()
-        extended = state.where(f"since is not null and length < {longest}")
-        reached = Reached(bitmap(extended), bitmap(extended.where(F.col("since") > step - shards)))
-        if step + 1 >= shards and not reached.lately.any():
+        state = spark.read.parquet(f"{folder}/counts-{step}")
+        extended = state.where(F.col("since").isNotNull() & (length < longest))
+        reached = bitmap(extended), bitmap(extended.where(F.col("since") > step - shards))
+        if step + 1 >= shards and not reached[1].any():
             break
-    return state.where(F.col("total") >= min_count).select("lang", "phrase", "length", "total")
+    return state.where(F.col("total") >= min_count)
+
+
+def frequent_phrases(blocks: DataFrame, folder: str, shards: int, min_count: int = 30, longest: int = 4) -> DataFrame:
+    """Every phrase of 1 to ``longest`` words found ``min_count`` times or more: lang, phrase, length, total."""
+    frequent = blocks.sparkSession.sparkContext.broadcast(
+        (bitmap(frequent_keys(blocks, folder, shards, min_count, longest)),))
+
+    def spelled_out(phrases: Phrases, words: pa.Array) -> list:
+        on = np.flatnonzero(marked(frequent.value[0], phrases.keys) & (phrases.counts > 0))
+        spelled = [words.take(pa.array(column)) for column in phrases.spelled[on].T]
+        return [pc.binary_join_element_wise(*spelled, b" ").cast(pa.string()),
+                pa.repeat(pa.scalar(len(spelled), pa.int32()), len(on)), pa.array(phrases.counts[on])]
+
+    found = scan(blocks, frequent, longest, spelled_out, "lang string, phrase string, length int, total long")
+    (found.groupBy("lang", "phrase").agg(F.max("length").alias("length"), F.sum("total").alias("total"))
+     .where(F.col("total") >= min_count).write.parquet(f"{folder}/frequent"))
+    return blocks.sparkSession.read.parquet(f"{folder}/frequent")
 
 
 def scored_phrases(frequent: DataFrame, cover_percent: int = 80) -> DataFrame:
