@@ -32,6 +32,15 @@ def pairwise_distances(x: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(d2, 0.0))
 
 
+def cross_distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Euclidean distances between the rows of two matrices, as exact as ``pairwise_distances``."""
+    scale = np.einsum("ij,ij->i", a, a)[:, None] + np.einsum("ij,ij->i", b, b)
+    d2 = scale - 2.0 * (a @ b.T)
+    ii, jj = np.nonzero(d2 < _NEAR * scale)
+    d2[ii, jj] = np.einsum("ij,ij->i", a[ii] - b[jj], a[ii] - b[jj])
+    return np.sqrt(np.maximum(d2, 0.0))
+
+
 def cluster_sums(dist: np.ndarray, labels: np.ndarray, n_clusters: int,
                  weights: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Return (sums, sizes): sums[i, c] is the summed distance from row i to the members of c."""

@@ -85,3 +85,39 @@ def mixture_parameter_count(n: int, p: int) -> int:
 def bic(log_likelihood: float, n_params: int, n_points: int) -> float:
     """Bayesian information criterion (Schwarz 1978)."""
     return -2.0 * log_likelihood + n_params * math.log(n_points)
+
+
+def start_mixture(x: np.ndarray, weights: np.ndarray, centres: np.ndarray, reg: float = 1e-6) -> np.ndarray:
+    """A mixture as one flat array, shares then means then covariances, from the points nearest to each centre."""
+    near = ((x[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)
+    return _flat_mixture(x, np.eye(len(centres))[near] * weights[:, None], reg)
+
+
+def _flat_mixture(x: np.ndarray, resp: np.ndarray, reg: float) -> np.ndarray:
+    products = np.einsum("ic,ij,ik->cjk", resp, x, x, optimize=True)
+    return maximised(np.concatenate([resp.sum(axis=0), (resp.T @ x).ravel(), products.ravel()]), resp.shape[1], x.shape[1], reg)
+
+
+def expected(x: np.ndarray, mixture: np.ndarray, n: int) -> np.ndarray:
+    """What a part of the data adds to an EM step, so that parts can be summed.
+
+    The log-likelihood, the points for which each component is the most probable, and the sums of
+    responsibilities, of points and of their products.
+    """
+    d = x.shape[1]
+    shares, means, covariances = np.split(mixture, [n, n + n * d])
+    prec = np.stack([_precision_cholesky(cov) for cov in covariances.reshape(n, d, d)])
+    wlp = _weighted_log_prob(x, shares, means.reshape(n, d), prec)
+    norm = _log_norm(wlp)
+    resp = np.exp(wlp - norm[:, None])
+    products = [((resp[:, c, None] * x).T @ x).ravel() for c in range(n)]
+    return np.concatenate([[norm.sum()], np.bincount(wlp.argmax(axis=1), minlength=n), resp.sum(axis=0), (resp.T @ x).ravel(), *products])
+
+
+def maximised(sums: np.ndarray, n: int, d: int, reg: float = 1e-6) -> np.ndarray:
+    """The mixture that the summed responsibilities, points and products give."""
+    size, points, products = np.split(sums, [n, n + n * d])
+    size = size + _EPS
+    means = points.reshape(n, d) / size[:, None]
+    covariances = products.reshape(n, d, d) / size[:, None, None] - means[:, :, None] * means[:, None, :] + reg * np.eye(d)
+    return np.concatenate([size / size.sum(), means.ravel(), covariances.ravel()])
