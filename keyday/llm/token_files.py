@@ -24,6 +24,7 @@ from keyday.sources.tables import job_folder, read_table
 
 BLOCK_IDS = 1 << 20
 WORDS_KEPT = 150_000
+SEPARATORS = "\x1c\x1d\x1e\x1f"  # white space to str.split, but not to tokenizers
 END_ID = 1
 BLOCK_COLUMNS = ("part int, block int, part_start long, doc_ids array<long>, lengths array<long>, n_ids long, "
                  "lanes int, stream binary, states binary, offsets array<long>, checksum long")
@@ -96,7 +97,7 @@ class WordEncoder:
 
     def encode(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit integers."""
-        if not self.by_word or any(token in text for token in self.added):
+        if not self.by_word or any(token in text for token in self.added) or any(mark in text for mark in SEPARATORS):
             return self._whole(text)
         return b"".join(map(self.words.__getitem__, text.split()))
 
