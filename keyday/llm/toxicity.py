@@ -17,7 +17,6 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterable, Iterator
 from heapq import nlargest
-from itertools import repeat
 from math import log, log1p
 
 import numpy as np
@@ -38,6 +37,8 @@ STRONG = 2.0
 RIDGE = 0.3
 MEASURED = ["top", "top_three", "whole", "n_strong", "strong", "n_words"]
 
+LETTERS = r"[\p{L}\p{Nl}\p{No}]+"  # what words_of finds, as Java writes it
+
 words_of = re.compile(r"[^\W\d_]+").findall
 
 
@@ -52,33 +53,26 @@ def grams(word: str) -> list[str]:
     return [marked[max(0, i - ORDER):i] for i in range(2, len(marked) + 1)]
 
 
-def word_counts(labelled: DataFrame) -> DataFrame:
-    """Words of toxic and of ordinary documents: ``word``, ``toxic``, ``ordinary``.
-
-    A word counts once for every different word before it, so a text that was copied a thousand times
-    weighs no more than one.
-    """
-
-    def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs: set[tuple[str, str, int]] = set()
+def labelled_documents(docs: DataFrame, labels: DataFrame, id_col: str) -> DataFrame:
+    """``id`` and ``toxic`` of the documents that may be learned from; of exact copies with one label, the first."""
+    known = labels.where("toxic in (0, 1)").groupBy(F.col(id_col).alias("id")).agg(F.max("toxic").cast("int").alias("toxic"))
+    texts = docs.select(F.col(id_col).alias("id"), F.xxhash64("text").alias("copy")).where(fold(F.col("id")) > 0)
+    return texts.join(known, "id").groupBy("copy", "toxic").agg(F.min("id").alias("id")).select("id", "toxic")
 
-        def found() -> pa.RecordBatch:
-            columns = list(zip(*pairs)) or [(), (), ()]
-            pairs.clear()
-            return pa.RecordBatch.from_arrays([pa.array(columns[0], pa.string()), pa.array(columns[1], pa.string()),
-                                               pa.array(columns[2], pa.int32())], ["before", "word", "toxic"])
 
-        for batch in batches:
-            for text, label in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                words = words_of((text or "").lower())
-                pairs.update(zip(["", *words], words, repeat(label)))
-                if len(pairs) > WORDS_KEPT:
-                    yield found()
-        yield found()
+def word_counts(docs: DataFrame, labelled: DataFrame, id_col: str) -> DataFrame:
+    """``word``, and in how many toxic and ordinary documents it stands: ``toxic`` and ``ordinary``.
 
-    pairs = run_batches(labelled.select("text", F.col("toxic").cast("int")), work, "before string, word string, toxic int")
-    return (pairs.select("word", F.xxhash64("before").alias("before"), "toxic").distinct()
-            .groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("ordinary")))
+    ``fit_toxic`` and ``fit_ordinary`` leave out the last fold. Only the different words of a text are
+    sent to its label, and tasks add up their words before those are shuffled.
+    """
+    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(LETTERS), F.lit(0)))
+    texts = docs.select(F.col(id_col).alias("id"), F.array_join(words, " ").alias("words")).where(fold(F.col("id")) > 0)
+    found = (texts.join(labelled, "id").where("words <> ''")
+             .select(F.explode(F.split("words", " ")).alias("word"), "toxic", (fold(F.col("id")) < FOLDS - 1).cast("int").alias("fit")))
+    return found.groupBy("word").agg(
+        F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("ordinary"),
+        F.sum(F.col("fit") * F.col("toxic")).alias("fit_toxic"), F.sum(F.col("fit") * (1 - F.col("toxic"))).alias("fit_ordinary"))
 
 
 def gram_counts(words: DataFrame) -> DataFrame:
@@ -221,31 +215,46 @@ def fit_curve(features: np.ndarray, labels: np.ndarray, steps: int = 50) -> np.n
     return weights
 
 
+def calibration_sample(labelled: DataFrame) -> tuple[DataFrame, float]:
+    """At most half of ``CALIBRATION_ROWS`` documents of each class from the last fold, picked by a hash of the id.
+
+    The number is the logarithm by which this raises the odds of the toxic class.
+    """
+    last = labelled.where(fold(F.col("id")) == FOLDS - 1)
+    totals = {row["toxic"]: row["count"] for row in last.groupBy("toxic").count().collect()}
+    picked = [last.where(F.col("toxic") == label).orderBy(F.xxhash64("id"), "id").limit(CALIBRATION_ROWS // 2) for label in (0, 1)]
+    kept = [min(totals.get(label, 0), CALIBRATION_ROWS // 2) for label in (0, 1)]
+    raised = log(kept[1] / kept[0]) - log(totals[1] / totals[0]) if all(kept) else 0.0
+    return picked[0].unionByName(picked[1]), raised
+
+
 def learn(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id") -> Callable[[], Callable[[str | None], float]]:
     """Learns from labelled documents outside fold 0; the result, called in a task, gives a scorer of texts.
 
-    Every labelled document of three folds is counted. The curve is fitted on at most
-    ``CALIBRATION_ROWS`` documents of the remaining one. Without documents of both classes every text
-    scores 0.
+    The curve is fitted on a sample of the last fold, measured by counts without that fold. The scorer then
+    uses the counts of every labelled document. Without documents of both classes every text scores 0.
     """
-    known = labels.where("toxic in (0, 1)").groupBy(F.col(id_col).alias("id")).agg(F.max("toxic").alias("toxic"))
-    labelled = (docs.select(F.col(id_col).alias("id"), "text").where(fold(F.col("id")) > 0).join(known, "id"))
-    counts = checkpointed(gram_counts(word_counts(labelled.where(fold(F.col("id")) < FOLDS - 1))))
-    spark = docs.sparkSession
-    shared = spark.sparkContext.broadcast(evidence_table(counts))
+    spark, labelled = docs.sparkSession, checkpointed(labelled_documents(docs, labels, id_col))
+    words = checkpointed(word_counts(docs, labelled, id_col))
+    fitting = words.select("word", F.col("fit_toxic").alias("toxic"), F.col("fit_ordinary").alias("ordinary"))
+    partial = spark.sparkContext.broadcast(evidence_table(checkpointed(gram_counts(fitting.where("toxic + ordinary > 0")))))
 
     def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known_words = WordEvidence(*shared.value)
+        known_words = WordEvidence(*partial.value)
         for batch in batches:
             found = np.array([known_words.features(text or "") for text in batch.column(0).to_pylist()])
             found = found.reshape(-1, len(MEASURED)).astype(float)
             yield pa.RecordBatch.from_arrays([*map(pa.array, found.T.copy()), batch.column(1)], [*MEASURED, "toxic"])
 
-    rest = labelled.where(fold(F.col("id")) == FOLDS - 1).select("text", F.col("toxic").cast("int").alias("toxic"))
-    sample = (run_batches(rest, measure, ", ".join(f"{name} double" for name in MEASURED) + ", toxic int")
-              .limit(CALIBRATION_ROWS).toPandas())
-    both = sample["toxic"].nunique() == 2
-    weights = fit_curve(sample[MEASURED].to_numpy(), sample["toxic"].to_numpy()) if both else None
+    rows, raised = calibration_sample(labelled)
+    texts = docs.select(F.col(id_col).alias("id"), "text").join(F.broadcast(rows), "id").select("text", "toxic")
+    sample = run_batches(texts, measure, ", ".join(f"{name} double" for name in MEASURED) + ", toxic int").toPandas()
+    weights = None
+    if sample["toxic"].nunique() == 2:
+        weights = fit_curve(sample[MEASURED].to_numpy(), sample["toxic"].to_numpy())
+        weights[-1] -= raised
+    partial.unpersist()
+    shared = spark.sparkContext.broadcast(evidence_table(checkpointed(gram_counts(words))))
 
     def scorer() -> Callable[[str | None], float]:
         if weights is None:
