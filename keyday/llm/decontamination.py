@@ -59,9 +59,12 @@ class ItemIndex:
     def __init__(self, items: list[tuple[int, str]], size: int, threshold: float) -> None:
         self.size, self.threshold, hashes = size, threshold, WordHashes()
         self.items, values, owners = [], [], []
+        self.short: dict[int, dict[tuple[str, ...], list[int]]] = {}
         for item_id, text in items:
             words = words_of((text or "").lower())
             if len(words) < size:
+                if words:
+                    self.short.setdefault(len(words), {}).setdefault(tuple(words), []).append(item_id)
                 continue
             shingles = {tuple(words[i:i + size]) for i in range(len(words) - size + 1)}
             largest = 1 << (len(shingles) - 1).bit_length()
@@ -84,16 +87,19 @@ class ItemIndex:
     def search(self, text: str, hashes: WordHashes) -> list[tuple[int, int, int]]:
         """Item id, its shingles, and how many of them the text holds, for each item found."""
         words = words_of(text.lower())
+        found = []
+        for size, items in self.short.items():
+            runs = set(zip(*[islice(words, i, None) for i in range(size)]))
+            found += [(item_id, 1, 1) for run in items.keys() & runs for item_id in items[run]]
         if len(words) < self.size or not len(self.values):
-            return []
+            return found
         shingles = shingle_hashes(words, self.size, hashes)
         likely = np.unique(shingles[self.maybe[self._slot(shingles)]])
         low, high = np.searchsorted(self.values, likely, "left"), np.searchsorted(self.values, likely, "right")
         candidates = {int(owner) for i, j in zip(low, high) for owner in self.owners[i:j]}
         if not candidates:
-            return []
+            return found
         held = set(zip(*[islice(words, i, None) for i in range(self.size)]))
-        found = []
         for owner in sorted(candidates):
             item_id, wanted = self.items[owner]
             shared = len(wanted & held)
@@ -115,8 +121,8 @@ def find_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", item_c
 
     Words are runs of letters, digits and underscores in lower case, so case and punctuation do not
     matter. The items are searched in blocks of a fixed size against all documents; what is sent to
-    the tasks stays bounded for any number of items. Items with fewer words than a shingle, null
-    texts and empty texts match nothing. Repeated documents and repeated items give repeated pairs.
+    the tasks stays bounded for any number of items. An item with fewer words than a shingle is one
+    shingle as a whole. Null and empty texts match nothing. Repeated documents and repeated items give repeated pairs.
     """
     schema = T._parse_datatype_string(FOUND.format(id=id_col))
 

@@ -17,7 +17,8 @@ ADVERTS = ('div class="ad"', 'div class="ads"', 'div class="advert"', 'div class
            'div class="advertisement"')
 NOTICES = ('div class="cookie-notice"', 'div id="consent"', 'div class="notice"', 'div role="alert"', 'div class="newsletter"')
 COMMENTS = ('div id="comments"', 'section class="comments"', 'div class="comment-list"', 'ol class="commentlist"',
-            'div class="comment"', 'div class="replies"')
+            'div class="comment"', 'div class="replies"', 'div id="disqus_thread"', 'div class="reader-comments"',
+            'section id="respond"', 'div class="discussion"', 'div class="user-reviews"')
 FOOTERS = ("footer", 'div class="footer"', 'div id="footer"', 'div class="copyright"')
 SYLLABLES = "ba ce di fo gu ha je ki lo mu na pe ri so tu va we xi yo zu".split()
 
@@ -55,6 +56,8 @@ def labelled_pages(n: int, seed: int = 7) -> Iterator[tuple[str, set[str]]]:
                     yield inside(draw.choice(ADVERTS), words(2, 14))
             if draw.random() < 0.1:
                 yield inside(draw.choice(('div class="share"', 'div class="social"', 'div class="tags"')), links("span"))
+            if draw.random() < 0.25:
+                yield inside(draw.choice(COMMENTS), paragraphs(1, 5))
 
         around = [inside(draw.choice(MENUS), links()), inside(draw.choice(ADVERTS), words(2, 20)),
                   inside(draw.choice(NOTICES), paragraphs(1, 2)), inside("form", inside("label", words(1, 4, "")), inside("p", words(2, 9)),

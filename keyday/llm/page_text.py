@@ -27,6 +27,7 @@ INLINE = frozenset("a abbr b bdi bdo big br cite code data dfn em font i img ins
                    "strike strong sub sup time tt u var wbr".split())
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 UNSEEN = frozenset("script style noscript template head title textarea select option iframe object svg".split())
+HEAD_PARTS = frozenset("base link meta noscript script style template title".split())
 CLOSED_BY_NEXT = frozenset("p li dt dd tr td th option".split())
 EPOCHS, RATE, PAGES = 12, 0.2, 400
 
@@ -58,7 +59,14 @@ class BlockParser(HTMLParser):
             self.links -= tag == "a"
         del self.open[at:]
 
+    def leave_head(self) -> None:
+        """Closes the head at the first thing that cannot stand in it, since its end tag may be left out."""
+        if self.open and self.open[-1][0] == "head":
+            self.pop(len(self.open) - 1)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in HEAD_PARTS:
+            self.leave_head()
         if tag == "br":
             self.parts.append(" ")
         if tag not in INLINE:
@@ -86,6 +94,8 @@ class BlockParser(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
+        if self.hidden and not data.isspace():
+            self.leave_head()
         if not self.hidden:
             self.parts.append(data)
             if self.links:
