@@ -11,6 +11,7 @@ import os
 import re
 import zlib
 from collections.abc import Callable, Iterable, Iterator
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ from keyday.llm.range_coding import Block, FrequencyTable, decode, encode
 from keyday.sources.tables import job_folder, read_table
 
 BLOCK_IDS = 1 << 20
-WORDS_KEPT = 150_000
+WORDS_KEPT = 250_000
 SEPARATORS = "\x1c\x1d\x1e\x1f"  # white space to str.split, but not to tokenizers
 END_ID = 1
 BLOCK_COLUMNS = ("part int, block int, part_start long, doc_ids array<long>, lengths array<long>, n_ids long, "
@@ -33,15 +34,22 @@ _encoders: dict[int, "WordEncoder"] = {}
 
 
 class Remembered(dict):
-    """Results of a function for arguments seen before; forgets all when it has grown too large."""
+    """Results of a function for arguments seen before.
+
+    When it has grown too large, what it holds becomes the older half, from which arguments that come
+    again are taken back; the half before that is forgotten. So frequent words stay.
+    """
 
     def __init__(self, find: Callable[[str], bytes]) -> None:
         super().__init__()
-        self.find = find
+        self.find, self.older = find, {}
 
     def __missing__(self, key: str) -> bytes:
-        found = self.find(key)
+        found = self.older.get(key)
+        if found is None:
+            found = self.find(key)
         if len(self) >= WORDS_KEPT:
+            self.older = dict(self)
             self.clear()
         self[key] = found
         return found
@@ -88,7 +96,8 @@ class WordEncoder:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def _piece(self, piece: str) -> bytes:
-        return np.array([token.id for token in self.tokenizer.model.tokenize(piece)], "<u4").tobytes()
+        tokens = self.tokenizer.model.tokenize(piece)
+        return pack(f"<{len(tokens)}I", *[token.id for token in tokens])
 
     def _word(self, word: str) -> bytes:
         if self.plain and (parts := self.plain(word)):
