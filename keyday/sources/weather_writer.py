@@ -26,7 +26,9 @@ def write_weather_files(lines: DataFrame, path: str, keys=("series",)) -> None:
 
 
 def read_weather_files(spark: SparkSession, path: str, keys=("series",)) -> DataFrame:
-    """The lines of written weather files: ``keys``, ``line_no`` from 1, and ``line``."""
+    """The lines of written weather files: ``keys``, ``line_no`` from 1, and ``line``; none if no series was written."""
+    if not set(keys) <= set(spark.read.text(path).columns):  # without a file there are no folders named after keys
+        return spark.createDataFrame([], ", ".join([*(f"{key} string" for key in keys), "line_no int, line string"]))
     schema = ", ".join(["value string", *(f"{key} string" for key in keys)])
     whole = spark.read.schema(schema).text(path, wholetext=True)
     lines = whole.select(*keys, F.posexplode(F.split(F.regexp_replace("value", r"\n$", ""), "\n")).alias("_i", "line"))

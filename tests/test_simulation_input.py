@@ -12,7 +12,7 @@ from keyday.plans import sensor_queries, simulation_queries
 from keyday.plans.feed import KEYS, FeedAnalysis
 from keyday.sources import weather_files
 from keyday.sources.tables import job_folder, read_table
-from keyday.sources.weather_writer import read_weather_files
+from keyday.sources.weather_writer import read_weather_files, write_weather_files
 
 
 @pytest.fixture(scope="module")
@@ -122,3 +122,9 @@ def test_typical_years_read_back_to_the_readings(spark, sf001):
     assert len(both) == len(got)
     for measure, column in zip(MEASURES, FEED_COLUMNS):
         assert (both[measure] == both[column]).all()
+
+
+def test_no_weather_file_reads_back_as_no_lines(spark):
+    path = job_folder(spark, "none")
+    write_weather_files(spark.createDataFrame([], "series string, line_no int, line string"), path)
+    assert read_weather_files(spark, path).collect() == []
