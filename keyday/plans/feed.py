@@ -27,15 +27,17 @@ class SeriesAnalysis:
     """Representative-day analysis of every series of an hourly table.
 
     ``calendar`` has the key columns, day_of_year, hour, month, day_of_month and the eight measures,
-    with exactly one row per series, day and hour.
+    with exactly one row per series, day and hour. ``features=False`` leaves the plain profiles out of ``z``,
+    which halves what is kept of it.
     """
 
-    def __init__(self, calendar: DataFrame, keys, methods=METHODS, ks=CANDIDATE_KS, reuse="persist"):
+    def __init__(self, calendar: DataFrame, keys, methods=METHODS, ks=CANDIDATE_KS, reuse="persist", features=True):
         self.calendar = calendar
         self.keys = list(keys)
         self.methods = clustering.check_methods(methods)
         self.ks = tuple(ks)
         self.reuse = reuse
+        self.features = features
         self._labels: dict = {}
 
     @cached_property
@@ -50,6 +52,7 @@ class SeriesAnalysis:
         both read them, and each would otherwise rebuild them from the raw readings.
         """
         z = profiles.standardize(self.profiles, self.keys)
+        z = z if self.features else z.drop("features")
         return z.persist(StorageLevel.MEMORY_AND_DISK) if self.reuse else z
 
     @cached_property
@@ -108,9 +111,9 @@ class FeedAnalysis(SeriesAnalysis):
     """Every valid sensor-year of a raw hourly feed."""
 
     def __init__(self, raw: DataFrame, methods=METHODS, ks=CANDIDATE_KS, reuse="persist",
-                 skip: DataFrame | None = None):
+                 skip: DataFrame | None = None, features=True):
         self.raw = raw
-        super().__init__(sensor_feed.hourly_calendar(raw, skip=skip), KEYS, methods, ks, reuse)
+        super().__init__(sensor_feed.hourly_calendar(raw, skip=skip), KEYS, methods, ks, reuse, features)
 
     @classmethod
     def from_tables(cls, spark: SparkSession, data_dir: str, **kw) -> "FeedAnalysis":

@@ -19,7 +19,7 @@ from keyday.sources.tables import checkpoint_root, job_folder, read_table
 
 
 def _feed(spark, data_dir, **kw) -> FeedAnalysis:
-    return FeedAnalysis.from_tables(spark, data_dir, **kw)
+    return FeedAnalysis.from_tables(spark, data_dir, features=False, **kw)
 
 
 def _single(spark, data_dir) -> FeedAnalysis:
@@ -434,7 +434,7 @@ def store_sensor_year_days(spark: SparkSession, raw: DataFrame, output_root: str
     if stored is not None:
         keyed_tables.upsert(spark, stored.limit(0), table, KEYS, partitions, replace_keys=rejected)
     for readings in slices.slices_of(calendar, KEYS, series_per_slice):
-        analysis = SeriesAnalysis(readings, KEYS, methods, reuse="checkpoint")
+        analysis = SeriesAnalysis(readings, KEYS, methods, reuse="checkpoint", features=False)
         rep = analysis.representative_days(analysis.labels()).select(
             *KEYS, "Algorithm", "Cluster", "Month", "Day", "Total_Days").withColumn("bucket", bucket)
         keyed_tables.upsert(spark, rep, table, KEYS, partitions,

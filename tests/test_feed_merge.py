@@ -92,3 +92,12 @@ def test_off_hour_readings_do_not_fill_a_missing_hour(spark):
     rej = sensor_feed.series_rejects(raw).collect()
     assert len(rej) == 1 and rej[0]["reasons"] == ["missing_hours"] and rej[0]["n_hours"] == 8760
     assert sensor_feed.hourly_calendar(raw).count() == 0
+
+
+def test_a_large_feed_is_shuffled_once_into_more_partitions(spark, monkeypatch, capsys):
+    monkeypatch.setattr(sensor_feed, "ROWS_PER_PARTITION", 1)
+    current = sensor_feed.dedup(feed(spark))
+    capsys.readouterr()
+    current.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+    assert current.rdd.getNumPartitions() == len(ROWS)
