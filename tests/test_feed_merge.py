@@ -101,3 +101,12 @@ def test_a_large_feed_is_shuffled_once_into_more_partitions(spark, monkeypatch,
     current.explain()
     assert capsys.readouterr().out.count("Exchange") == 1
     assert current.rdd.getNumPartitions() == len(ROWS)
+
+
+def test_a_merge_writes_each_partition_as_one_file(spark):
+    rows = [row(sensor, hour, 5.0, t(1)) for sensor in range(3) for hour in range(24)]
+    path = tempfile.mkdtemp() + "/clean"
+    for _ in range(2):
+        keyed_tables.merge_into_clean_table(spark, spark.createDataFrame(rows, SCHEMA).repartition(6), path, n_buckets=1)
+        assert len(spark.read.parquet(path).inputFiles()) == 1
+    assert keyed_tables.read_clean_table(spark, path).count() == len(rows)
