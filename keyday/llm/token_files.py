@@ -8,13 +8,14 @@ independently of each other. The frequency table they share lies beside them.
 from __future__ import annotations
 
 import os
-import re
 import zlib
 from collections.abc import Callable, Iterable, Iterator
+from string import punctuation
 from struct import pack
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,8 @@ from keyday.sources.tables import job_folder, read_table
 
 BLOCK_IDS = 1 << 20
 WORDS_KEPT = 250_000
+BYTES_AT_ONCE = 16 << 20  # of texts whose words are looked up together
+MARKS = r"""!"#$%&()*+,\-./:;<=>?@[\\\]^_`{|}~"""  # ASCII punctuation but the apostrophe, which joins letters, for a pattern
 SEPARATORS = "\x1c\x1d\x1e\x1f"  # white space to str.split, but not to tokenizers
 END_ID = 1
 BLOCK_COLUMNS = ("part int, block int, part_start long, doc_ids array<long>, lengths array<long>, n_ids long, "
@@ -55,6 +58,11 @@ class Remembered(dict):
         return found
 
 
+def values(column: pa.Array) -> list:
+    """The same as ``to_pylist`` for texts and bytes, many times faster."""
+    return column.to_numpy(zero_copy_only=False).tolist()
+
+
 class WordEncoder:
     """Ids of texts under a tokenizer that drops white space, remembering words it has seen.
 
@@ -62,6 +70,9 @@ class WordEncoder:
     encoding them, so plain words (Latin letters, then perhaps punctuation) skip the splitting: the
     letters are one piece. Both properties are tried on sample words; a tokenizer without them
     encodes whole texts.
+
+    Texts are taken many at a time: Arrow finds their different words, each is looked up once, and
+    Arrow copies its ids to all its places.
     """
 
     def __init__(self, definition: str) -> None:
@@ -70,16 +81,19 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
-        self.words, self.pieces = Remembered(self._word), Remembered(self._piece)
+        self.words, self.pieces = Remembered(self._whole), Remembered(self._piece)
         self.letters = self._letters()
-        self.plain = re.compile(f"([{''.join(map(chr, self.letters))}]+)([.,;:!?]*)").fullmatch if self.letters else None
-        samples = ["Word", "word.", "Été,", "naïveté", "don't", "a1b", "ßtraße?!", "x"]
+        self.plain = f"^(?P<letters>[{''.join(map(chr, self.letters))}]+)(?P<marks>[{MARKS}]*)$" if self.letters else None
+        samples = ["Word", "word.", "Été,", "naïveté", "don't", "a1b", "ßtraße?!", "x", *(f"a{mark}{mark}" for mark in punctuation)]
         joined = " ".join(samples) + "\n\t" + " ".join(samples)
-        self.by_word = b"".join(map(self._word, samples)) * 2 == self._whole(joined)
+        self.by_word = self._joined(samples) * 2 == self._whole(joined)
         if not self.by_word:
             self.plain = None
-            self.by_word = b"".join(map(self._whole, samples)) * 2 == self._whole(joined)
-        self.words.clear()
+            self.words.clear()
+            self.by_word = self._joined(samples) * 2 == self._whole(joined)
+
+    def _joined(self, words: list[str]) -> bytes:
+        return b"".join(self._ids_of_words(pa.array(words, pa.large_string())).to_pylist())
 
     def _letters(self) -> dict[int, str]:
         """What the tokenizer makes of each Latin letter before encoding, if that is one piece."""
@@ -95,20 +109,41 @@ class WordEncoder:
     def _whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def _piece(self, piece: str) -> bytes:
-        tokens = self.tokenizer.model.tokenize(piece)
+    def _piece(self, letters: str) -> bytes:
+        tokens = self.tokenizer.model.tokenize(letters.translate(self.letters))
         return pack(f"<{len(tokens)}I", *[token.id for token in tokens])
 
-    def _word(self, word: str) -> bytes:
-        if self.plain and (parts := self.plain(word)):
-            return self.pieces[parts[1].translate(self.letters)] + (self.words[parts[2]] if parts[2] else b"")
-        return self._whole(word)
+    def _ids_of_words(self, words: pa.Array) -> pa.Array:
+        """The ids of each word, as bytes."""
+        if self.plain is None:
+            return pa.array([self.words[word] for word in values(words)], pa.large_binary())
+        letters, marks = map(values, pc.extract_regex(words, self.plain).flatten())
+        heads = [self.pieces[plain] if plain else self.words[word] for plain, word in zip(letters, values(words))]
+        tails = [self.words[mark] if mark else b"" for mark in marks]
+        return pc.binary_join_element_wise(pa.array(heads, pa.large_binary()), pa.array(tails, pa.large_binary()),
+                                           pa.scalar(b"", pa.large_binary()))
+
+    def encode_all(self, texts: pa.Array) -> pa.Array:
+        """The ids of every text as little-endian unsigned 32-bit integers; a null is an empty text."""
+        texts = pc.fill_null(texts.cast(pa.large_string()), "")
+        alone = pa.array([not self.by_word] * len(texts), pa.bool_())
+        for mark in (*self.added, *SEPARATORS):
+            alone = pc.or_(alone, pc.match_substring(texts, mark))
+        split = pc.utf8_split_whitespace(pc.if_else(alone, "", texts))
+        words = split.flatten().dictionary_encode()
+        # White space at either end of a text leaves an empty word there, which has no ids.
+        ids = self._ids_of_words(words.dictionary).take(words.indices)
+        _, starts, data = ids.buffers()
+        bounds = np.frombuffer(starts, np.int64)[split.offsets.to_numpy()] if len(ids) else np.zeros(len(texts) + 1, np.int64)
+        found = pa.Array.from_buffers(pa.large_binary(), len(texts), [None, pa.py_buffer(bounds), data])
+        if not pc.any(alone).as_py():
+            return found
+        return pa.array([self._whole(text) if whole else ids for text, whole, ids
+                         in zip(values(texts), values(alone), values(found))], pa.large_binary())
 
     def encode(self, text: str) -> bytes:
-        """The ids as little-endian unsigned 32-bit integers."""
-        if not self.by_word or any(token in text for token in self.added) or any(mark in text for mark in SEPARATORS):
-            return self._whole(text)
-        return b"".join(map(self.words.__getitem__, text.split()))
+        """The ids of one text."""
+        return self.encode_all(pa.array([text]))[0].as_py()
 
 
 def encoder(definition: str) -> WordEncoder:
@@ -128,11 +163,13 @@ def encoded_documents(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_i
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
 
     def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode_text, end = encoder(shared.value).encode, np.array([END_ID], "<u4").tobytes()
+        encode_all, end = encoder(shared.value).encode_all, np.array([END_ID], width).tobytes()
         for batch in batches:
-            found = [np.frombuffer(encode_text(text or "") + end, "<u4").astype(width).tobytes()
-                     for text in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary())], ["id", "ids"])
+            step = max(1, batch.num_rows * BYTES_AT_ONCE // max(1, batch.nbytes))
+            for start in range(0, batch.num_rows, step):
+                part = batch.slice(start, step)
+                found = [np.frombuffer(ids, "<u4").astype(width).tobytes() + end for ids in values(encode_all(part.column(1)))]
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(found, pa.binary())], ["id", "ids"])
 
     return run_batches(docs.select(F.col(id_col).cast("long").alias("id"), "text"), work, "id long, ids binary")
 
