@@ -110,3 +110,16 @@ def test_a_merge_writes_each_partition_as_one_file(spark):
         keyed_tables.merge_into_clean_table(spark, spark.createDataFrame(rows, SCHEMA).repartition(6), path, n_buckets=1)
         assert len(spark.read.parquet(path).inputFiles()) == 1
     assert keyed_tables.read_clean_table(spark, path).count() == len(rows)
+
+
+def test_a_merge_shuffles_nothing_to_find_the_partitions_it_touches(spark, capsys):
+    path = tempfile.mkdtemp() + "/clean"
+    keyed_tables.merge_into_clean_table(spark, feed(spark), path)
+    stored = spark.read.parquet(path)
+    one = stored.where(F.col("sensor_id") == 2)
+    found = keyed_tables.in_partitions(stored, one, ["obs_year", "bucket"])
+    capsys.readouterr()
+    found.explain()
+    plan = capsys.readouterr().out
+    assert "Exchange" not in plan and "PartitionFilters: []" not in plan
+    assert {r["sensor_id"] for r in found.collect()} == {2}
