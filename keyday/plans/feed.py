@@ -61,7 +61,8 @@ class SeriesAnalysis:
 
     @cached_property
     def seasons(self) -> DataFrame:
-        return profiles.season_labels(self.profiles, self.keys)
+        """Season of every day, read from the kept ``z`` if there is one, so that the readings are not cleaned twice."""
+        return profiles.season_labels(self.z if self.reuse else self.profiles, self.keys)
 
     def fits(self, methods=None, emit: str = "all") -> DataFrame:
         """Candidate labels fitted from z, reduced inside each series' task (no shuffle of z)."""
