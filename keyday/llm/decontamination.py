@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from keyday.llm.common import run_batches
+from keyday.llm.common import run_batches, texts_of
 from keyday.sources.tables import read_table
 
 ITEMS_AT_ONCE = 50_000
@@ -157,7 +157,7 @@ def drop_documents_with_items(docs: DataFrame, items: DataFrame, item_col: str =
         def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             index, hashes = ItemIndex(*block.value), WordHashes()
             for batch in batches:
-                clean = [not index.search(text or "", hashes) for text in batch.column(column).to_pylist()]
+                clean = [not index.search(text, hashes) for text in texts_of(batch.column(column))]
                 yield batch.filter(pa.array(clean, pa.bool_()))
 
         return run_batches(docs, work, docs.schema)

@@ -20,13 +20,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyday.llm.common import run_batches
+from keyday.llm.common import batches_of, run_batches
 from keyday.llm.range_coding import Block, FrequencyTable, decode, encode
 from keyday.sources.tables import job_folder, read_table
 
 BLOCK_IDS = 1 << 20
 WORDS_KEPT = 250_000
-BYTES_AT_ONCE = 16 << 20  # of texts whose words are looked up together
+BYTES_AT_ONCE = 4 << 20  # of texts whose words are looked up together
 MARKS = r"""!"#$%&()*+,\-./:;<=>?@[\\\]^_`{|}~"""  # ASCII punctuation but the apostrophe, which joins letters, for a pattern
 SEPARATORS = "\x1c\x1d\x1e\x1f"  # white space to str.split, but not to tokenizers
 END_ID = 1
@@ -206,7 +206,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, id_col: s
 
     spark, vocabulary = docs.sparkSession, Tokenizer.from_str(tokenizer_json).get_vocab_size()
     vocabulary, width = max(vocabulary, END_ID + 1), id_type(vocabulary)
-    encoded_documents(docs, tokenizer_json, id_col).write.parquet(f"{path}/encoded")
+    with batches_of(spark, BYTES_AT_ONCE):
+        encoded_documents(docs, tokenizer_json, id_col).write.parquet(f"{path}/encoded")
     encoded = spark.read.parquet(f"{path}/encoded")
     counts = id_counts(encoded, vocabulary)
     spark.createDataFrame([(counts.tolist(),)], "counts array<long>").write.parquet(f"{path}/frequencies")

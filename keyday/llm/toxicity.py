@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyday.llm.common import checkpointed, run_batches
+from keyday.llm.common import checkpointed, run_batches, texts_of
 from keyday.sources.tables import read_table
 
 ORDER = 6
@@ -282,7 +282,7 @@ def score_documents(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id")
         score = scorer()
         for batch in batches:
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([score(text) for text in batch.column(1).to_pylist()], pa.float64())],
+                [batch.column(0), pa.array([score(text) for text in texts_of(batch.column(1))], pa.float64())],
                 [id_col, "score"])
 
     scores = run_batches(docs.select(F.col(id_col).cast("long"), "text"), work, f"{id_col} long, score double")
@@ -297,7 +297,7 @@ def drop_toxic_documents(docs: DataFrame, labels: DataFrame, id_col: str = "doc_
     def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         score = scorer()
         for batch in batches:
-            yield batch.filter(pa.array([score(text) < 0.5 for text in batch.column(column).to_pylist()], pa.bool_()))
+            yield batch.filter(pa.array([score(text) < 0.5 for text in texts_of(batch.column(column))], pa.bool_()))
 
     return run_batches(docs, work, docs.schema)
 
