@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyday.constants import MEASURES
+from keyday.constants import HOURS, MEASURES
 from keyday.operators import agreement
 from keyday.plans.feed import KEYS, FeedAnalysis, SeriesAnalysis
 from keyday.sources import sensor_feed
@@ -66,6 +66,12 @@ def representative_day_shift_sensitivity(spark: SparkSession, data_dir: str) ->
                       "days_plain", "days_shifted")
 
 
+def _mean_dry_bulb(analysis: SeriesAnalysis, name: str) -> DataFrame:
+    """Annual mean dry-bulb temperature of each series, from the kept profiles, so that the readings are not cleaned twice."""
+    hours = F.slice("features", MEASURES.index("DBT") * HOURS + 1, HOURS)
+    return analysis.z.select(*analysis.keys, F.explode(hours).alias("value")).groupBy(*analysis.keys).agg(F.avg("value").alias(name))
+
+
 def file_vs_sensor_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per valid weather file matched to exactly one station by its header's station code, and per
     valid sensor-year of that station: how alike the file's and the year's Ward partitions of the
@@ -96,8 +102,7 @@ def file_vs_sensor_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     agree = agreement.rand_indices(contingency, keys)
     k_file = file_labels.groupBy("series").agg(F.count_distinct("cluster_a").cast("int").alias("file_k"))
     k_sensor = sensor_labels.groupBy(*KEYS).agg(F.count_distinct("cluster_b").cast("int").alias("sensor_k"))
-    dbt_file = files.calendar.groupBy("series").agg(F.avg("DBT").alias("file_mean_dbt"))
-    dbt_sensor = sensors.calendar.groupBy(*KEYS).agg(F.avg("DBT").alias("sensor_mean_dbt"))
+    dbt_file, dbt_sensor = _mean_dry_bulb(files, "file_mean_dbt"), _mean_dry_bulb(sensors, "sensor_mean_dbt")
     out = agree.join(k_file, "series").join(k_sensor, KEYS).join(dbt_file, "series").join(dbt_sensor, KEYS)
     return out.select("series", "station_id", *KEYS, "file_k", "sensor_k", "rand_index", "adjusted_rand_index",
                       "file_mean_dbt", "sensor_mean_dbt")

@@ -66,3 +66,12 @@ def test_file_vs_sensor_rand_index_matches_pair_count(spark, sf001):
         b = [sensor_labels[(r["sensor_id"], r["obs_year"], d)] for d in range(1, 366)]
         assert r["rand_index"] == pytest.approx(brute_force(a, b))
         assert r["file_k"] == len(set(a)) and r["sensor_k"] == len(set(b))
+
+
+def test_file_vs_sensor_comparison_cleans_the_readings_once(spark, sf001):
+    from keyday.plans.stability_queries import file_vs_sensor_comparison
+
+    plan = file_vs_sensor_comparison(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    # The readings are partitioned by series inside the kept profiles only, which this plan shows as a relation in memory.
+    assert "InMemoryRelation" in plan
+    assert not [line for line in plan.splitlines() if "RepartitionByExpression" in line]
