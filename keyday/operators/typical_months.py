@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from keyday.constants import FEED_COLUMNS
 from keyday.operators.calendar import month_length
+from keyday.sources.tables import checkpoint_root
 
 CANDIDATE = ["station_id", "month", "sensor_id", "obs_year"]
 TIE = 1e-9
@@ -59,9 +60,10 @@ def typical_months(hours: DataFrame) -> DataFrame:
 
     Candidates whose gaps tie go by the earliest year, then the lowest sensor.
     """
-    gaps = distribution_gaps(daily_means(hours))
-    lowest = gaps.groupBy("station_id", "month").agg(F.min("gap").alias("lowest"))
-    chosen = (gaps.join(lowest, ["station_id", "month"]).where(F.col("gap") <= F.col("lowest") + TIE)
+    checkpoint_root(hours.sparkSession)
+    gaps = distribution_gaps(daily_means(hours).checkpoint())  # several passes read the daily means
+    lowest = F.min("gap").over(Window.partitionBy("station_id", "month"))
+    chosen = (gaps.withColumn("lowest", lowest).where(F.col("gap") <= F.col("lowest") + TIE)
               .groupBy("station_id", "month").agg(F.min(F.struct("obs_year", "sensor_id")).alias("first")))
     n_months = F.count("*").over(Window.partitionBy("station_id"))
     return chosen.withColumn("n_months", n_months).where("n_months = 12").select("station_id", "month", "first.sensor_id", "first.obs_year")

@@ -18,9 +18,12 @@ MISSING = {9: "999999", 10: "9999", 11: "9999", 12: "9999", 16: "999999", 17: "9
            33: "999", 34: "99"}
 
 
-def write_weather_files(lines: DataFrame, path: str, keys=("series",)) -> None:
-    """Writes rows of ``keys``, ``line_no`` and ``line`` as one file per value of ``keys``."""
-    ordered = lines.repartition(*keys).sortWithinPartitions(*keys, "line_no")
+def write_weather_files(lines: DataFrame, path: str, keys=("series",), placed: bool = False) -> None:
+    """Writes rows of ``keys``, ``line_no`` and ``line`` as one file per value of ``keys``.
+
+    ``placed`` says that the lines are partitioned by ``keys`` already, so they are written where they lie.
+    """
+    ordered = (lines if placed else lines.repartition(*keys)).sortWithinPartitions(*keys, "line_no")
     (ordered.select(*keys, F.col("line").alias("value")).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(*keys).text(path))
 

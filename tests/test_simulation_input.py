@@ -128,3 +128,11 @@ def test_no_weather_file_reads_back_as_no_lines(spark):
     path = job_folder(spark, "none")
     write_weather_files(spark.createDataFrame([], "series string, line_no int, line string"), path)
     assert read_weather_files(spark, path).collect() == []
+
+
+def test_lines_of_files_are_not_moved_to_find_the_valid_files(spark, capsys):
+    # A line made up for the test.
+    lines = spark.createDataFrame([("a.epw", 1, "LOCATION,made up")], "file_name string, line_no int, line string")
+    capsys.readouterr()
+    weather_files.hourly_readings(lines).explain()
+    assert "SortMergeJoin" not in capsys.readouterr().out
