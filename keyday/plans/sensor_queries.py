@@ -434,7 +434,9 @@ def store_sensor_year_days(spark: SparkSession, raw: DataFrame, output_root: str
     if stored is not None:
         keyed_tables.upsert(spark, stored.limit(0), table, KEYS, partitions, replace_keys=rejected)
     for readings in slices.slices_of(calendar, KEYS, series_per_slice):
-        analysis = SeriesAnalysis(readings, KEYS, methods, reuse="checkpoint", features=False)
+        # Stored readings have lost their place, so they are partitioned by series once for all steps of the analysis.
+        placed = readings.repartition(sensor_feed.series_partitions(readings), *KEYS)
+        analysis = SeriesAnalysis(placed, KEYS, methods, reuse="checkpoint", features=False)
         rep = analysis.representative_days(analysis.labels()).select(
             *KEYS, "Algorithm", "Cluster", "Month", "Day", "Total_Days").withColumn("bucket", bucket)
         keyed_tables.upsert(spark, rep, table, KEYS, partitions,

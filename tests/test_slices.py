@@ -64,3 +64,18 @@ def test_weather_folder_goes_on_after_a_stop(spark, sf001, monkeypatch):
     days = exports.read_representative_days_csv(spark, out.representative_days)
     assert {r.total for r in days.groupBy("series").agg(F.sum("Total_Days").alias("total")).collect()} == {365}
     assert days.select("series").distinct().count() == len(valid)
+
+
+def test_readings_of_a_slice_are_placed_once(spark, sf001, monkeypatch, capsys):
+    made, real = [], sensor_queries.SeriesAnalysis
+
+    def kept(*args, **options):
+        made.append(real(*args, **options))
+        return made[-1]
+
+    monkeypatch.setattr(sensor_queries, "SeriesAnalysis", kept)
+    sensor_queries.store_sensor_year_days(spark, read_table(spark, sf001, "hourly_obs"), tempfile.mkdtemp(prefix="slices-"), ["HAC"])
+    capsys.readouterr()
+    made[0].profiles.explain()
+    plan = capsys.readouterr().out
+    assert "REPARTITION_BY_NUM" in plan and "ENSURE_REQUIREMENTS" not in plan
