@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -47,6 +49,14 @@ def test_profile_errors_match_recomputation(spark, sf001, analysis):
     assert len(got) == 8 * hours.groupby(KEYS).ngroups
 
 
+def test_profiles_stay_in_their_series(analysis, capsys):
+    errors = simulation_queries.profile_errors(analysis, analysis.labels(["HAC"]))
+    capsys.readouterr()
+    errors.explain()
+    moved = re.findall(r"hashpartitioning\(([^)]*)\)", capsys.readouterr().out)
+    assert moved and not [keys for keys in moved if "day" in keys]
+
+
 def test_nearest_days_match_recomputation(spark, sf001, analysis):
     rep = analysis.representative_days(analysis.labels(["HAC"]))
     got = simulation_queries.nearest_representative_days(spark, sf001).toPandas()
