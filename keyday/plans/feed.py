@@ -64,6 +64,11 @@ class SeriesAnalysis:
         """Season of every day, read from the kept ``z`` if there is one, so that the readings are not cleaned twice."""
         return profiles.season_labels(self.z if self.reuse else self.profiles, self.keys)
 
+    @cached_property
+    def hours(self) -> DataFrame:
+        """The readings of ``calendar``, taken from the kept ``z`` if it has them, so that the feed is not cleaned again."""
+        return profiles.hours_of(self.z, self.keys) if self.reuse and self.features else self.calendar
+
     def fits(self, methods=None, emit: str = "all") -> DataFrame:
         """Candidate labels fitted from z, reduced inside each series' task (no shuffle of z)."""
         return clustering.fit_candidates(self.z, self.keys, methods or self.methods, self.ks, emit=emit,

@@ -373,22 +373,22 @@ def extreme_event_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_mean_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average hourly weather of each Ward cluster per measure and hour."""
-    f = _feed(spark, data_dir)
-    return representatives.cluster_mean_profiles(f.calendar, f.labels(["HAC"]), KEYS)
+    f = FeedAnalysis.from_tables(spark, data_dir)
+    return representatives.cluster_mean_profiles(f.hours, f.labels(["HAC"]), KEYS)
 
 
 def representative_day_hourly_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly weather of each Ward representative day with its weight."""
-    f = _feed(spark, data_dir)
+    f = FeedAnalysis.from_tables(spark, data_dir)
     rep = f.representative_days(f.labels(["HAC"]))
-    return representatives.representative_hours(f.calendar, rep, KEYS)
+    return representatives.representative_hours(f.hours, rep, KEYS)
 
 
 def representation_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """Error of the weighted representative days against each measure's annual mean (Ward)."""
-    f = _feed(spark, data_dir)
+    f = FeedAnalysis.from_tables(spark, data_dir)
     rep = f.representative_days(f.labels(["HAC"]))
-    return representatives.representation_error(f.calendar, rep, KEYS)
+    return representatives.representation_error(f.hours, rep, KEYS)
 
 
 # ---- the stored sensor-year job ----------------------------------------------------------------
